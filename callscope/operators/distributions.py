@@ -187,38 +187,32 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair, over rows where both values are usable.
 
     Returns ``(feature_x, feature_y, n, r)``; ``r`` is null when ``n < 2`` or a
-    column is constant on those rows (never a division error). One pass
-    computes the co-moments of all pairs.
+    column is constant on those rows (never a division error). Each row
+    emits one ``(x, y)`` item per unordered pair; a grouped aggregate of the
+    co-moments (``regr_sxx``, ``regr_syy``, ``regr_sxy``, merged stably
+    across partitions) folds them map-side into one row per pair.
     """
     usable = {c: usable_number(df, c) for c in cols}
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        y, x = usable[b], usable[a]
-        aggs += [
-            F.regr_count(y, x).alias(f"n{k}"),
-            F.regr_sxx(y, x).alias(f"sxx{k}"),
-            F.regr_syy(y, x).alias(f"syy{k}"),
-            F.regr_sxy(y, x).alias(f"sxy{k}"),
-        ]
-    wide = df.agg(*aggs)
-
-    def r_expr(k: int, diagonal: bool) -> Column:
-        n, sxx, syy, sxy = (F.col(f"{p}{k}") for p in ("n", "sxx", "syy", "sxy"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        if diagonal:
-            return F.when(ok, F.lit(1.0))
-        return F.when(ok, F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
-
-    items = []
-    for k, (a, b) in enumerate(pairs):
-        r = r_expr(k, a == b)
-        items.append(F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"),
-                              F.col(f"n{k}").cast("bigint").alias("n"), r.alias("r")))
-        if a != b:
-            items.append(F.struct(F.lit(b).alias("feature_x"), F.lit(a).alias("feature_y"),
-                                  F.col(f"n{k}").cast("bigint").alias("n"), r.alias("r")))
-    return wide.select(F.inline(F.array(*items)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    items = [F.struct(F.lit(a).alias("fx"), F.lit(b).alias("fy"), usable[a].alias("x"), usable[b].alias("y"))
+             for a, b in pairs]
+    items += [F.struct(F.lit(c).alias("fx"), F.lit(c).alias("fy"), usable[c].alias("x"), usable[c].alias("y"))
+              for c in cols]
+    long = df.select(F.inline(F.array(*items)))
+    mom = long.groupBy("fx", "fy").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok & (F.col("fx") == F.col("fy")), F.lit(1.0)).when(
+        ok, F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
+    one = mom.select("fx", "fy", F.col("n").cast("bigint").alias("n"), r.alias("r"))
+    both = F.array(F.struct(F.col("fx").alias("feature_x"), F.col("fy").alias("feature_y")),
+                   F.struct(F.col("fy").alias("feature_x"), F.col("fx").alias("feature_y")))
+    mirrored = one.select(F.explode(F.array_distinct(both)).alias("p"), "n", "r")
+    return mirrored.select("p.feature_x", "p.feature_y", "n", "r")
 
 
 def drop_correlated(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:

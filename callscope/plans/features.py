@@ -19,7 +19,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +34,8 @@ from callscope.functions.columns import CATEGORICAL, NUMERIC, usable_number
 from callscope.operators.joins import checked_small
 from callscope.operators.profile import unpivot_text
 
+LEVEL_PREFIX = "="
+
 
 def preparation_stages(
     categorical: Sequence[str] = CATEGORICAL,
@@ -35,17 +43,26 @@ def preparation_stages(
     keep_unseen: bool = True,
     features: str = "features",
 ) -> list:
-    """The three stages that turn categories and numbers into one vector column."""
+    """The stages that turn categories and numbers into one vector column.
+
+    Levels are indexed with a one-character prefix (``=``), because ML
+    attribute metadata cannot name a level by the empty string, which is a
+    stored value; the prefix keeps the alphabetical tie order and is removed
+    again in ``slot_names``.
+    """
+    lvl = [f"{c}__lvl" for c in categorical]
     idx = [f"{c}__idx" for c in categorical]
     vec = [f"{c}__vec" for c in categorical]
+    prefixed = ", ".join(f"concat('{LEVEL_PREFIX}', `{c}`) AS `{c}__lvl`" for c in categorical)
+    prefix = SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__")
     indexer = StringIndexer(
-        inputCols=list(categorical), outputCols=idx,
+        inputCols=lvl, outputCols=idx,
         handleInvalid="keep" if keep_unseen else "error",
         stringOrderType="frequencyDesc",
     )
     encoder = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True)
     assembler = VectorAssembler(inputCols=[*vec, *numeric], outputCol=features, handleInvalid="keep")
-    return [indexer, encoder, assembler]
+    return [prefix, indexer, encoder, assembler]
 
 
 def fit_preparation(
@@ -61,12 +78,12 @@ def fit_preparation(
 def slot_names(prep: PipelineModel, categorical: Sequence[str] = CATEGORICAL,
                numeric: Sequence[str] = NUMERIC) -> list[str]:
     """Names of the vector slots: ``column=level`` for one-hot slots, the column name for numbers."""
-    indexer = prep.stages[0]
-    encoder = prep.stages[1]
+    indexer = prep.stages[1]
+    encoder = prep.stages[2]
     names: list[str] = []
     for c, labels, size in zip(categorical, indexer.labelsArray, encoder.categorySizes):
         width = size - 1 if encoder.getDropLast() else size
-        names += [f"{c}={labels[i]}" for i in range(width)]
+        names += [f"{c}={labels[i][len(LEVEL_PREFIX):]}" for i in range(width)]
     return names + list(numeric)
 
 
