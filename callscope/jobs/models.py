@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from callscope.operators import curves
 from callscope.operators.profile import unpivot_values
 from callscope.operators.sampling import oversample_minority
 from callscope.plans import models
-from callscope.plans.features import complete_flag, complete_rows, fit_scaler, preparation_stages
+from callscope.plans.features import complete_rows, fit_scaler, preparation_stages
 from callscope.session import run_path, table_path
 from callscope.sources.tables import pending_calls
 
@@ -250,29 +249,17 @@ def latest_scorer(spark: SparkSession, data_dir: str) -> str | None:
     return sorted(done)[-1] if done else None
 
 
-def score_with(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Score rows with a saved preparation + classifier: ``(*keep, score, prediction)``.
-
-    Rows with a null or NaN numeric predictor get null score and prediction.
-    """
-    ok = complete_flag(rows, NUMERIC)
-    out = model.transform(rows.withColumn("_complete", ok))
-    score = F.when(F.col("_complete"), vector_to_array(F.col("probability"))[1])
-    return out.select(*keep, score.alias("score")).withColumn(
-        "prediction", F.when(F.col("score").isNotNull(), (F.col("score") > 0.5).cast("int")))
-
-
 def score_pending_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the scorer, reload it, and score every pending call."""
     path = fit_and_save_scorer(spark, data_dir)
     model = PipelineModel.load(path)
-    return score_with(model, pending_calls(spark, data_dir), ["pending_id"])
+    return models.score_with(model, pending_calls(spark, data_dir), ["pending_id"])
 
 
 def expected_subscriptions_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign of pending calls: rows, scored rows, expected and predicted subscriptions."""
     path = latest_scorer(spark, data_dir) or fit_and_save_scorer(spark, data_dir)
-    scored = score_with(PipelineModel.load(path), pending_calls(spark, data_dir), ["pending_id", "campaign_id"])
+    scored = models.score_with(PipelineModel.load(path), pending_calls(spark, data_dir), ["pending_id", "campaign_id"])
     return scored.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("n_pending"),
         F.count("score").alias("n_scored"),

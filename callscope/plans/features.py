@@ -42,18 +42,27 @@ def preparation_stages(
     numeric: Sequence[str] = NUMERIC,
     keep_unseen: bool = True,
     features: str = "features",
+    normalise: bool = True,
 ) -> list:
     """The stages that turn categories and numbers into one vector column.
 
     Levels are indexed with a one-character prefix (``=``), because ML
     attribute metadata cannot name a level by the empty string, which is a
     stored value; the prefix keeps the alphabetical tie order and is removed
-    again in ``slot_names``.
+    again in ``slot_names``. With ``normalise`` the levels are trimmed and
+    lower-cased first (an empty value becomes null), inside the pipeline, so
+    a saved preparation applies the same rule to new rows.
     """
     lvl = [f"{c}__lvl" for c in categorical]
     idx = [f"{c}__idx" for c in categorical]
     vec = [f"{c}__vec" for c in categorical]
-    prefixed = ", ".join(f"concat('{LEVEL_PREFIX}', `{c}`) AS `{c}__lvl`" for c in categorical)
+
+    def level(c: str) -> str:
+        if normalise:
+            return f"nullif(lower(regexp_replace(`{c}`, '^\\\\s+|\\\\s+$', '')), '')"
+        return f"`{c}`"
+
+    prefixed = ", ".join(f"concat('{LEVEL_PREFIX}', {level(c)}) AS `{c}__lvl`" for c in categorical)
     prefix = SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__")
     indexer = StringIndexer(
         inputCols=lvl, outputCols=idx,
@@ -70,9 +79,10 @@ def fit_preparation(
     categorical: Sequence[str] = CATEGORICAL,
     numeric: Sequence[str] = NUMERIC,
     keep_unseen: bool = True,
+    normalise: bool = True,
 ) -> PipelineModel:
     """Fit the preparation on ``train`` (levels and slot layout come from these rows only)."""
-    return Pipeline(stages=preparation_stages(categorical, numeric, keep_unseen)).fit(train)
+    return Pipeline(stages=preparation_stages(categorical, numeric, keep_unseen, normalise=normalise)).fit(train)
 
 
 def slot_names(prep: PipelineModel, categorical: Sequence[str] = CATEGORICAL,

@@ -12,18 +12,21 @@ from collections.abc import Sequence
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.functions.columns import NUMERIC
+from callscope.plans.features import complete_flag
+
 SEED = 2018
 MODEL_NAMES = ["logistic_regression", "decision_tree", "random_forest", "gradient_boosted_trees", "linear_svm"]
 
@@ -34,7 +37,12 @@ def classifier(name: str, features: str = "features", label: str = "label", seed
     if name == "logistic_regression":
         est = LogisticRegression(maxIter=10, regParam=0.0, threshold=0.5, fitIntercept=True, **common)
     elif name == "decision_tree":
-        est = DecisionTreeClassifier(maxDepth=3, maxBins=32, impurity="gini", seed=seed, **common)
+        # A variance-impurity regression tree on the 0/1 label: for two
+        # classes variance is half the Gini impurity, so every split is the
+        # Gini split, and each leaf predicts its share of positive training
+        # rows. The classifier would merge sibling leaves that predict the
+        # same class, leaving fewer distinct scores to rank by.
+        est = DecisionTreeRegressor(maxDepth=3, maxBins=32, impurity="variance", seed=seed, **common)
     elif name == "random_forest":
         est = RandomForestClassifier(numTrees=20, maxDepth=5, impurity="gini", seed=seed, **common)
     elif name == "gradient_boosted_trees":
@@ -48,10 +56,14 @@ def classifier(name: str, features: str = "features", label: str = "label", seed
     return est
 
 
+def _last_stage(model: Model) -> Model:
+    return model.stages[-1] if isinstance(model, PipelineModel) else model
+
+
 def is_margin_model(model: Model) -> bool:
     """True for models that give a margin and no probability (linear SVM)."""
-    stage = model.stages[-1] if isinstance(model, PipelineModel) else model
-    return not stage.hasParam("probabilityCol")
+    stage = _last_stage(model)
+    return not stage.hasParam("probabilityCol") and not isinstance(stage, DecisionTreeRegressionModel)
 
 
 def score_table(model: Model, df: DataFrame, keep: Sequence[str] = (), label: str | None = "label",
@@ -63,7 +75,11 @@ def score_table(model: Model, df: DataFrame, keep: Sequence[str] = (), label: st
     ``prediction`` is 1.0 when the score is above the cut.
     """
     out = model.transform(df)
-    if is_margin_model(model):
+    if isinstance(_last_stage(model), DecisionTreeRegressionModel):
+        score = F.col("prediction")
+        prob = score
+        pred = F.when(score > threshold, 1.0).otherwise(0.0)
+    elif is_margin_model(model):
         score = vector_to_array(F.col("rawPrediction"))[1]
         prob = F.lit(None).cast("double")
         pred = F.when(score > 0.0, 1.0).otherwise(0.0)
@@ -108,3 +124,15 @@ def silhouette(df: DataFrame, features: str, cluster: str = "cluster") -> float:
     """Mean silhouette with squared Euclidean distance (a row alone in its cluster scores 0)."""
     return ClusteringEvaluator(featuresCol=features, predictionCol=cluster, metricName="silhouette",
                                distanceMeasure="squaredEuclidean").evaluate(df)
+
+
+def score_with(model: PipelineModel, rows: DataFrame, keep: Sequence[str], numeric: Sequence[str] = NUMERIC) -> DataFrame:
+    """Score rows with a saved preparation + classifier: ``(*keep, score, prediction)``.
+
+    Rows with a null or NaN numeric predictor get null score and prediction.
+    """
+    ok = complete_flag(rows, numeric)
+    out = model.transform(rows.withColumn("_complete", ok))
+    score = F.when(F.col("_complete"), vector_to_array(F.col("probability"))[1])
+    return out.select(*keep, score.alias("score")).withColumn(
+        "prediction", F.when(F.col("score").isNotNull(), (F.col("score") > 0.5).cast("int")))
