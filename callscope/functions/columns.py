@@ -143,4 +143,5 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: Column | int) -> Column:
     (callers pass ``min - 0.5`` and ``max + 0.5`` when min equals max).
     """
     b = bins if isinstance(bins, Column) else F.lit(bins)
-    return F.least(F.floor((x - lo) * b / (hi - lo)), b - 1).cast("int")
+    # ``least`` skips nulls, so a missing value must be kept null explicitly
+    return F.when(x.isNotNull(), F.least(F.floor((x - lo) * b / (hi - lo)), b - 1)).cast("int")
