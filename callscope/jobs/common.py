@@ -43,6 +43,26 @@ def labelled_calls(spark: SparkSession, data_dir: str, cols: Sequence[str], only
     return df
 
 
+def balanced_cache(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Cache rows for iterative fitting, in about one partition per core or per million rows.
+
+    Adaptive execution sizes small shuffles into few, uneven partitions;
+    every iteration of a fit then waits on its largest task. The rows are
+    cached once, counted, and re-spread evenly when the partition count is
+    off the target; the first cache is released.
+    """
+    spark = df.sparkSession
+    first = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = first.count()
+    target = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
+    if first.rdd.getNumPartitions() == target:
+        return first
+    spread = first.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    first.unpersist()
+    return spread
+
+
 @dataclass
 class ModelData:
     """Prepared modelling rows: the fitted preparation and the training and test splits."""
@@ -73,6 +93,6 @@ def model_data(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), pe
     keep = ["contact_id", "label", "features", "fold", *extra]
     train = prep.transform(train_raw).select(*keep)
     if persist:
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        train = balanced_cache(train)
     test = prep.transform(split.where(~F.col("is_train"))).select(*keep)
     return ModelData(prep, train, test, slot_names(prep, CATEGORICAL, NUMERIC))

@@ -218,11 +218,20 @@ def _pending_model_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def fit_and_save_scorer(spark: SparkSession, data_dir: str) -> str:
-    """Fit preparation and boosted trees together on all labelled valid calls and save them; returns the path."""
+    """Fit preparation and boosted trees on all labelled valid calls, save them together; returns the path.
+
+    The preparation is fitted first, the prepared rows are cached evenly
+    spread for the boosting rounds, and the two fitted parts are saved as
+    one pipeline model, so scoring needs only that one folder.
+    """
+    from callscope.jobs.common import balanced_cache
+
     calls = complete_rows(labelled_calls(spark, data_dir, PREDICTORS), NUMERIC)
-    stages = [*preparation_stages(CATEGORICAL, NUMERIC, keep_unseen=True),
-              models.classifier("gradient_boosted_trees")]
-    fitted = Pipeline(stages=stages).fit(calls)
+    prep = Pipeline(stages=preparation_stages(CATEGORICAL, NUMERIC, keep_unseen=True)).fit(calls)
+    prepared = balanced_cache(prep.transform(calls).select("features", "label"))
+    booster = models.fit_classifier("gradient_boosted_trees", prepared)
+    prepared.unpersist()
+    fitted = PipelineModel(stages=[*prep.stages, booster])
     path = f"{_pending_model_root(spark, data_dir)}/model-{_stamp()}"
     fitted.write().save(path)
     return path

@@ -131,11 +131,12 @@ def response_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rate and mean call length by age decade (null age is its own band)."""
     calls = labelled_calls(spark, data_dir, ["age", "duration"])
     calls = calls.withColumn("band", (F.floor(F.col("age") / 10) * 10).cast("int"))
-    rates = profile.response_rates(calls, "band")
-    dur = calls.groupBy("band").agg(F.avg("duration").alias("mean_duration"))
-    from callscope.operators.joins import join_on_keys
-
-    return join_on_keys(rates, dur, ["band"], "left")
+    out = calls.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("label") == 1.0).alias("n_yes"),
+        F.avg("duration").alias("mean_duration"),
+    )
+    return out.select("band", "n", "n_yes", (F.col("n_yes") / F.col("n")).alias("response_rate"), "mean_duration")
 
 
 def education_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,41 +148,52 @@ def education_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exploratory profile, written as a set of tables; returns their index.
 
-    Each part is written as Parquet below a fresh folder of this run in the
-    shared checkpoint folder, then listed with its row count.
+    The current calls are computed once and written below a fresh folder of
+    this run in the shared checkpoint folder; every part of the profile is
+    then computed from that table (or from the table as loaded, for the
+    load-level parts), written next to it, and listed with its row count.
     """
-    from callscope.jobs import charts
+    from callscope.functions.columns import INDICATORS, label_from_outcome
+    from callscope.operators import distributions as dist
+    from callscope.operators.audits import label_spelling_audit as spelling
+    from callscope.operators.versions import valid_calls
 
+    root = run_path(spark, "campaign_profile_report")
+    loaded = campaign_calls(spark, data_dir)
+    valid_calls(loaded.select("contact_id", "loaded_at", *PREDICTORS, "y")) \
+        .write.mode("errorifexists").parquet(f"{root}/current_calls")
+    valid = spark.read.parquet(f"{root}/current_calls").withColumn("label", label_from_outcome("y"))
+    labelled = valid.where(F.col("label").isNotNull())
     parts = {
-        "table_shape": table_shape,
-        "missing_profile": missing_profile,
-        "label_spelling_audit": label_spelling_audit,
-        "describe_numeric": describe_numeric,
-        "quartile_summary": quartile_summary,
-        "class_balance": class_balance,
-        "category_frequencies": category_frequencies,
-        "positive_class_counts": positive_class_counts,
-        "category_measure": category_measure,
-        "response_by_prior_outcome": response_by_prior_outcome,
-        "histogram": charts.histogram,
-        "density_histogram": charts.density_histogram,
-        "kde_curve": charts.kde_curve,
-        "pair_density": charts.pair_density,
-        "correlation_matrix": charts.correlation_matrix,
-        "grouped_box_stats": charts.grouped_box_stats,
-        "grouped_violin": charts.grouped_violin,
-        "scatter_by_class": scatter_by_class,
+        "table_shape": lambda: profile.table_shape(loaded),
+        "missing_profile": lambda: profile.missing_profile(loaded),
+        "label_spelling_audit": lambda: spelling(loaded.select("y")),
+        "describe_numeric": lambda: profile.describe_numeric(valid, NUMERIC),
+        "quartile_summary": lambda: profile.quartile_summary(valid, NUMERIC),
+        "class_balance": lambda: profile.class_balance(valid, "y"),
+        "category_frequencies": lambda: profile.category_frequencies(valid, CATEGORICAL),
+        "positive_class_counts": lambda: profile.positive_class_counts(
+            labelled, ["marital", "month", "job", "education"]),
+        "category_measure": lambda: profile.category_measure(valid, "month", "campaign"),
+        "response_by_prior_outcome": lambda: profile.response_rates(labelled, "poutcome"),
+        "histogram": lambda: dist.histogram(valid, NUMERIC, 10),
+        "density_histogram": lambda: dist.density_histogram(valid, INDICATORS, 50),
+        "kde_curve": lambda: dist.kde_curve(valid, INDICATORS, 200, 3.0),
+        "pair_density": lambda: dist.pair_density(valid, NUMERIC, 20),
+        "correlation_matrix": lambda: dist.correlation_matrix(valid, NUMERIC),
+        "grouped_box_stats": lambda: dist.grouped_box_stats(valid, "duration", ["job", "y"]),
+        "grouped_violin": lambda: dist.grouped_violin(valid, "cons_price_idx", "marital", 100, 2.0),
+        "scatter_by_class": lambda: scatter_counts(
+            labelled.where(F.col("duration").isNotNull()), "campaign", "duration", "label"),
     }
-    root = run_path(spark, "campaign_profile_report")
     index = []
-    for name, job in parts.items():
+    for name, build in parts.items():
         path = f"{root}/{name}"
-        job(spark, data_dir).write.mode("errorifexists").parquet(path)
+        build().write.mode("errorifexists").parquet(path)
         index.append((name, path))
-    listing = spark.createDataFrame(index, "part string, path string")
-    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("part"), "rows")
-              for n, p in index]
-    total = counts[0]
-    for c in counts[1:]:
-        total = total.unionByName(c)
-    return listing.join(total, "part")
+    counts = None
+    for name, path in index:
+        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("part"), F.lit(path).alias("path"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts

@@ -26,6 +26,13 @@ from pyspark.sql import functions as F
 from callscope.operators.joins import join_on_keys
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    from callscope.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def value_buckets(df: DataFrame, order: str, buckets: int = 64, accuracy: int = 10000) -> Column:
     """Column expression of the range index (0 .. n) of ``order`` under approximate quantile cuts.
 
@@ -60,6 +67,9 @@ def running_totals(
     when ``descending``); ``<v>_total`` sums it over the whole group.
     """
     parts = list(parts)
+    # one row per distinct value: small; checkpointed (shared folder) so the
+    # boundary job and the totals below read it instead of recomputing the input
+    df = _materialise(df)
     bucket = value_buckets(df, order, buckets)
     if descending:
         bucket = F.lit(buckets) - bucket
