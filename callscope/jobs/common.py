@@ -43,23 +43,19 @@ def labelled_calls(spark: SparkSession, data_dir: str, cols: Sequence[str], only
     return df
 
 
-def balanced_cache(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
-    """Cache rows for iterative fitting, in about one partition per core or per million rows.
+def balanced_cache(df: DataFrame, rows: int | None = None, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Cache rows for iterative fitting, spread evenly over one partition per core or per million rows.
 
     Adaptive execution sizes small shuffles into few, uneven partitions;
-    every iteration of a fit then waits on its largest task. The rows are
-    cached once, counted, and re-spread evenly when the partition count is
-    off the target; the first cache is released.
+    every iteration of a fit then waits on its largest task. Pass ``rows``
+    when the count is known (it is then not recomputed).
     """
     spark = df.sparkSession
-    first = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = first.count()
+    if rows is None:
+        rows = df.count()
     target = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
-    if first.rdd.getNumPartitions() == target:
-        return first
-    spread = first.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
     spread.count()
-    first.unpersist()
     return spread
 
 
@@ -82,17 +78,26 @@ def model_data(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), pe
     Rows with a null or NaN numeric predictor are left out; null categories
     stay and give all-zero blocks. The categories' levels come from the
     training rows only, one slot per level, so an unseen level is all zeros.
-    The training rows are persisted for the iterative fits; call
-    ``release()`` when done.
+    The split rows are cached while the preparation is fitted; the prepared
+    training rows are then cached evenly spread for the iterative fits, and
+    the prepared test rows are checkpointed to the shared folder, so every
+    model scores them without recomputing the version merge. Call
+    ``release()`` when the fits are done.
     """
+    from callscope.session import shared_root
+
     base = labelled_calls(spark, data_dir, [*PREDICTORS, *extra])
     base = complete_rows(base, NUMERIC)
-    split = keyed_split(base, "contact_id", SEED)
+    split = keyed_split(base, "contact_id", SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    n_train = split.where(F.col("is_train")).count() if persist else None
     train_raw = split.where(F.col("is_train"))
     prep = fit_preparation(train_raw, CATEGORICAL, NUMERIC, keep_unseen=True)
     keep = ["contact_id", "label", "features", "fold", *extra]
     train = prep.transform(train_raw).select(*keep)
-    if persist:
-        train = balanced_cache(train)
     test = prep.transform(split.where(~F.col("is_train"))).select(*keep)
+    if persist:
+        train = balanced_cache(train, n_train)
+        shared_root(spark)
+        test = test.checkpoint(eager=True)
+        split.unpersist()
     return ModelData(prep, train, test, slot_names(prep, CATEGORICAL, NUMERIC))

@@ -10,13 +10,14 @@ def latest_rows(df: DataFrame, key: str = "contact_id", order: str = "loaded_at"
     """One row per ``key``: the row with the greatest ``order``; all columns unchanged.
 
     Rows that tie on ``(key, order)`` must be exact copies, so any of them
-    serves. The reduction is an aggregate (``max_by``), which Spark combines
-    map-side before the shuffle: a key with very many copies collapses inside
-    each task instead of landing whole in one task, as a window would.
-    Project the columns you need before calling, so the scan stays pruned.
+    serves. The reduction is the maximum of ``struct(order, *others)``: an
+    aggregate that Spark combines map-side before the shuffle, so a key with
+    very many copies collapses inside each task instead of landing whole in
+    one task, as a window would. Project the columns you need before
+    calling, so the scan stays pruned.
     """
-    others = [c for c in df.columns if c != key]
-    reduced = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
+    others = [c for c in df.columns if c not in (key, order)]
+    reduced = df.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_latest"))
     return reduced.select(*[F.col(key) if c == key else F.col("_latest")[c].alias(c) for c in df.columns])
 
 
