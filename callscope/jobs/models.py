@@ -8,8 +8,6 @@ with complete numeric predictors, split 70/30 by a hash of ``contact_id``
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from callscope.jobs.common import SEED, current_calls, labelled_calls, model_dat
 from callscope.operators import curves
 from callscope.operators.profile import unpivot_values
 from callscope.operators.sampling import oversample_minority
-from callscope.plans import models
+from callscope.plans import models, selection
 from callscope.plans.features import complete_rows, fit_scaler, preparation_stages
 from callscope.session import run_path, table_path
 from callscope.sources.tables import pending_calls
@@ -59,34 +57,23 @@ def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by each of the five classifiers, with a ``model`` column."""
     md = model_data(spark, data_dir)
-    parts = []
-    for name in models.MODEL_NAMES:
-        fitted = models.fit_classifier(name, md.train)
-        parts.append(models.score_table(fitted, md.test, keep=["contact_id"]).withColumn("model", F.lit(name)))
+    scored = selection.fitted_and_scored(
+        models.MODEL_NAMES,
+        lambda name: models.fit_classifier(name, md.train),
+        lambda fitted: models.score_table(fitted, md.test, keep=["contact_id"]),
+    )
     md.release()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return scored
 
 
 def train_compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five classifiers ranked by exact test AUC; the metrics table is written, then read back."""
-    scored = _all_scored(spark, data_dir)
-    auc = curves.area_under_roc(scored, "score", "label", ["model"])
-    ranked = auc.select("model", "auc", F.rank().over(_by_auc()).cast("int").alias("rank"))
+    ranked = selection.rank_models(_all_scored(spark, data_dir))
     root = run_path(spark, "train_compare_classifiers")
     ranked.write.mode("errorifexists").parquet(root)
     return spark.read.parquet(root)
 
 
-def _by_auc():
-    from pyspark.sql import Window
-
-    # five rows, one per model: a single-partition window is bounded
-    return Window.orderBy(F.col("auc").desc_nulls_last())
-
-
 def model_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of each classifier on the held-out calls."""
     return curves.roc_curve(_all_scored(spark, data_dir), "score", "label", ["model"])
@@ -147,24 +134,16 @@ def tune_boosted_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, saved, and scored on the test rows.
     """
     md = model_data(spark, data_dir)
-    gbt = models.classifier("gradient_boosted_trees")
-    grid_values = [(d, b, i) for d in (2, 4, 6) for b in (20, 60) for i in (10, 20)]
-    grid = [{gbt.maxDepth: d, gbt.maxBins: b, gbt.maxIter: i} for d, b, i in grid_values]
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator, numFolds=5,
-                        foldCol="fold", parallelism=4, seed=SEED)
-    cv_model = cv.fit(md.train)
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(grid)), key=lambda k: (metrics[k], -grid_values[k][0], -grid_values[k][1],
-                                                -grid_values[k][2]))
-    d, b, i = grid_values[best]
-    refit = models.fit_classifier("gradient_boosted_trees", md.train, maxDepth=d, maxBins=b, maxIter=i)
+    grid = [{"maxDepth": d, "maxBins": b, "maxIter": i} for d in (2, 4, 6) for b in (20, 60) for i in (10, 20)]
+    result = selection.grid_search_cv(models.classifier("gradient_boosted_trees"), md.train, grid, "fold", 5,
+                                      parallelism=4, seed=SEED)
+    refit = models.fit_classifier("gradient_boosted_trees", md.train, **selection.best_model(result))
     md.release()
     refit.write().save(run_path(spark, "tuned_boosted_trees"))
     test_auc = curves.area_under_roc(models.score_table(refit, md.test), "score", "label").first()["auc"]
-    rows = [(gd, gb, gi, float(metrics[k]), k == best, float(test_auc) if k == best and test_auc is not None else None)
-            for k, (gd, gb, gi) in enumerate(grid_values)]
+    rows = [(g["maxDepth"], g["maxBins"], g["maxIter"], result.mean_auc[k], k == result.best,
+             float(test_auc) if k == result.best and test_auc is not None else None)
+            for k, g in enumerate(grid)]
     return spark.createDataFrame(
         rows, "max_depth int, max_bins int, max_iter int, mean_auc double, is_best boolean, test_auc double")
 
@@ -275,3 +254,21 @@ def expected_subscriptions_by_campaign(spark: SparkSession, data_dir: str) -> Da
         F.coalesce(F.sum("score"), F.lit(0.0)).alias("expected_yes"),
         F.count_if(F.col("prediction") == 1).alias("predicted_yes"),
     )
+
+
+def calibration_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed subscription rate against the mean predicted probability, per tenth of the score.
+
+    Uses the boosted trees' held-out scores; a well calibrated model has the
+    two close in every band, which is what summing probabilities into
+    expected subscriptions relies on.
+    """
+    scored = gradient_boosted_trees(spark, data_dir)
+    band = F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int")
+    out = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.count_if(F.col("label") == 1.0).alias("n_yes"),
+    )
+    return out.select("band", (F.col("band") / 10.0).alias("lo"), ((F.col("band") + 1) / 10.0).alias("hi"),
+                      "n", "mean_score", "n_yes", (F.col("n_yes") / F.col("n")).alias("observed_rate"))

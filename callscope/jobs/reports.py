@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callscope.functions.columns import INDICATORS
 from callscope.jobs.common import current_calls, labelled_calls
 from callscope.operators import audits
+from callscope.operators.profile import response_rates
 from callscope.sources.tables import campaign_calls, campaigns, export_lines
 
 
@@ -79,3 +80,26 @@ def export_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export data lines sent more than once, with where they first occur."""
     return audits.resent_lines(export_lines(spark, data_dir))
 
+
+
+def repeat_contact_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate by how many earlier calls the same client had received (10 and more pooled).
+
+    Earlier calls are the client's valid calls with a strictly earlier call
+    time, across all campaigns. They are counted with distributed running
+    totals per client over call time, so a client with a very large share of
+    the calls is split over time ranges instead of landing in one task.
+    """
+    from pyspark.sql import functions as F
+
+    from callscope.operators.joins import join_on_keys
+    from callscope.operators.ranks import running_totals
+
+    calls = labelled_calls(spark, data_dir, ["client_id", "call_ts"], only_labelled=False)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    calls = calls.withColumn("t_us", F.timestamp_diff("MICROSECOND", epoch, F.col("call_ts").cast("timestamp_ntz")))
+    per_time = calls.groupBy("client_id", "t_us").agg(F.count(F.lit(1)).alias("cnt"))
+    before = running_totals(per_time, ["client_id"], "t_us", ["cnt"]).select("client_id", "t_us", "cnt_before")
+    joined = join_on_keys(calls.where(F.col("label").isNotNull()), before, ["client_id", "t_us"])
+    grouped = joined.withColumn("prior_calls", F.least(F.col("cnt_before"), F.lit(10)).cast("int"))
+    return response_rates(grouped, "prior_calls")
