@@ -177,10 +177,20 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
         lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (mn, mx)
         binned[c] = bin_index(usable[c], F.lit(float(lo)), F.lit(float(hi)), bins)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    items = [F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"),
-                      binned[a].alias("bin_x"), binned[b].alias("bin_y")) for a, b in pairs]
-    cells = df.select(F.inline(F.array(*items))).where(F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull())
-    return cells.groupBy("feature_x", "feature_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n"))
+    # one integer per (pair, cell): a narrow key keeps the per-row hash aggregate cheap
+    cells = F.array(*[F.lit(k * bins * bins) + binned[a] * bins + binned[b] for k, (a, b) in enumerate(pairs)])
+    counts = df.select(F.explode(cells).alias("cell")).where(F.col("cell").isNotNull()) \
+               .groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    pair = (F.col("cell") / (bins * bins)).cast("int")
+    xs = F.array(*[F.lit(a) for a, _ in pairs])
+    ys = F.array(*[F.lit(b) for _, b in pairs])
+    return counts.select(
+        F.element_at(xs, pair + 1).alias("feature_x"),
+        F.element_at(ys, pair + 1).alias("feature_y"),
+        (F.col("cell") % (bins * bins) / bins).cast("int").alias("bin_x"),
+        (F.col("cell") % bins).cast("int").alias("bin_y"),
+        "n",
+    )
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -193,17 +203,20 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     across partitions) folds them map-side into one row per pair.
     """
     usable = {c: usable_number(df, c) for c in cols}
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    items = [F.struct(F.lit(a).alias("fx"), F.lit(b).alias("fy"), usable[a].alias("x"), usable[b].alias("y"))
-             for a, b in pairs]
-    items += [F.struct(F.lit(c).alias("fx"), F.lit(c).alias("fy"), usable[c].alias("x"), usable[c].alias("y"))
-              for c in cols]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]] + [(c, c) for c in cols]
+    # pairs are numbered; the aggregate groups by that small integer, names are attached after
+    items = [F.struct(F.lit(k).alias("pair"), usable[a].alias("x"), usable[b].alias("y"))
+             for k, (a, b) in enumerate(pairs)]
     long = df.select(F.inline(F.array(*items)))
-    mom = long.groupBy("fx", "fy").agg(
+    mom = long.groupBy("pair").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
+    ).select(
+        F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1).alias("fx"),
+        F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1).alias("fy"),
+        "n", "sxx", "syy", "sxy",
     )
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(ok & (F.col("fx") == F.col("fy")), F.lit(1.0)).when(
