@@ -2,10 +2,11 @@
 
 Loads arrive as batches of call rows. Two jobs consume them:
 
-* ``start_current_calls`` merges each micro-batch into the persistent
-  current-call table (``sources.call_table``); the table version is the
-  batch number, so a batch replayed after a failure finds its version
-  already written and changes nothing.
+* ``start_current_calls`` records each micro-batch as a change set of the
+  persistent current-call table (``sources.call_table``), so a batch costs
+  in proportion to its own size, and compacts the table into a snapshot
+  every few batches; versions are batch numbers, so a batch replayed after
+  a failure finds its version already written and changes nothing.
 * ``start_daily_outcome_changes`` keeps, per call, the version counted so
   far in Spark's state store (``applyInPandasWithState``) and emits count
   changes per call day: when a later version replaces an earlier one, the
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from callscope.functions.columns import label_from_outcome
-from callscope.sources.call_table import merge_latest
+from callscope.sources.call_table import append_changes, compact
 
 CHANGE_SCHEMA = "call_date date, d_calls long, d_labelled long, d_yes long"
 STATE_SCHEMA = "loaded_us long, call_day int, label double"
@@ -42,12 +43,16 @@ def start_current_calls(
     key: str = "contact_id",
     order: str = "loaded_at",
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Merge every micro-batch of ``source`` into the current-call table at ``table``."""
+    """Upsert every micro-batch of ``source`` into the current-call table at ``table``."""
     spark = source.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, table, key, order, version=batch_id + 1)
+        version = batch_id + 1
+        append_changes(spark, batch, table, version, key, order)
+        if version % compact_every == 0:
+            compact(spark, table, key, order)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
