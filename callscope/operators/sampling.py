@@ -51,3 +51,20 @@ def oversample_minority(df: DataFrame, label: str = "label") -> DataFrame:
     joined = df.join(bounded_broadcast(counts.select(label, copies.alias("_copies"))), label)
     return joined.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
 
+
+
+def train_test_split(
+    df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), seed: int = 2018, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, about ``weights`` of the input each.
+
+    With ``key`` the split is ``keyed_split`` (membership repeats whatever
+    the partitioning); without one it is ``randomSplit``, whose membership
+    depends on how the rows are partitioned.
+    """
+    share = weights[0] / (weights[0] + weights[1])
+    if key is None:
+        train, test = df.randomSplit([weights[0], weights[1]], seed)
+        return train, test
+    split = keyed_split(df, key, seed, share)
+    return split.where(F.col("is_train")).drop("is_train", "fold"), split.where(~F.col("is_train")).drop("is_train", "fold")

@@ -258,3 +258,14 @@ def test_empty_input_gives_zero_counts(spark):
     assert rows["x"].n == 0 and rows["x"].mean is None
     assert distributions.histogram(df, ["x"]).count() == 0
     assert profile.table_shape(df).collect()[0].n_rows == 0
+
+
+def test_train_test_split_is_disjoint_and_complete(spark):
+    from callscope.operators.sampling import train_test_split
+
+    df = spark.range(0, 5000).withColumnRenamed("id", "contact_id")
+    for key in ("contact_id", None):
+        train, test = train_test_split(df, (0.7, 0.3), 2018, key)
+        a = {r.contact_id for r in train.collect()}
+        b = {r.contact_id for r in test.collect()}
+        assert not (a & b) and len(a | b) == 5000 and abs(len(a) / 5000 - 0.7) < 0.03
