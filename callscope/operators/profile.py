@@ -56,28 +56,28 @@ def select_by_type(df: DataFrame, kind: str = "numeric", exclude: Sequence[str]
     return df.select(*cols)
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column: ``n`` usable values (neither null nor NaN), mean, sample stddev, min and max."""
-    long = unpivot_values(df, cols)
-    stats = long.groupBy("feature").agg(
-        F.count("v").alias("n"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    return _all_features(df, cols, stats, ["n", "mean", "stddev", "min", "max"])
+def _wide_to_long(df: DataFrame, cols: Sequence[str], stats: dict) -> DataFrame:
+    """One global aggregate of ``stats[name](usable column)`` for every column, reshaped to one row per column.
 
+    A global aggregate returns one row even on empty input, so every column
+    gets its row (zero count, null statistics) without a join.
+    """
+    usable = {c: usable_number(df, c) for c in cols}
+    wide = df.agg(*[fn(usable[c]).alias(f"{name}_{i}") for i, c in enumerate(cols) for name, fn in stats.items()])
+    items = [F.struct(F.lit(c).alias("feature"), *[F.col(f"{name}_{i}").alias(name) for name in stats])
+             for i, c in enumerate(cols)]
+    return wide.select(F.inline(F.array(*items)))
 
-def _all_features(df: DataFrame, cols: Sequence[str], stats: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give every requested column a row, also when the input is empty (zero count, null statistics)."""
-    spark = df.sparkSession
-    feats = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature string, _pos int")
-    out = F.broadcast(feats).join(stats, "feature", "left")
-    sel = [F.col("feature")]
-    for nm in names:
-        sel.append(F.coalesce(F.col(nm), F.lit(0)).cast("bigint").alias(nm) if nm == "n" else F.col(nm))
-    return out.select(*sel)
+
+def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: ``n`` usable values (neither null nor NaN), mean, sample stddev, min and max."""
+    return _wide_to_long(df, cols, {
+        "n": F.count,
+        "mean": F.avg,
+        "stddev": F.stddev_samp,
+        "min": F.min,
+        "max": F.max,
+    })
 
 
 def quartile_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -92,16 +92,14 @@ def approx_quartile_summary(df: DataFrame, cols: Sequence[str], accuracy: int =
     """Exact ``n`` and approximate quartiles with rank error at most ``n / accuracy``.
 
     Each quartile is a value present in the column. The sketch keeps bounded
-    memory per group, so it suits columns with very many distinct values.
+    memory per column, so it suits columns with very many distinct values.
     """
-    long = unpivot_values(df, cols)
-    stats = long.groupBy("feature").agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    )
-    stats = stats.select("feature", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    return _all_features(df, cols, stats, ["n", "q1", "median", "q3"])
+    out = _wide_to_long(df, cols, {
+        "n": F.count,
+        "q": lambda c: F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy),
+    })
+    return out.select("feature", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                      F.col("q")[2].alias("q3"))
 
 
 def missing_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -269,3 +269,16 @@ def test_train_test_split_is_disjoint_and_complete(spark):
         a = {r.contact_id for r in train.collect()}
         b = {r.contact_id for r in test.collect()}
         assert not (a & b) and len(a | b) == 5000 and abs(len(a) / 5000 - 0.7) < 0.03
+
+
+def test_approx_quartiles_rank_error(spark):
+    rnd = random.Random(9)
+    values = [rnd.gauss(0, 1) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = profile.approx_quartile_summary(df, ["x"]).collect()[0]
+    ordered = sorted(values)
+    n = len(values)
+    for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+        ranks_of_q = [i + 1 for i, v in enumerate(ordered) if v == q]
+        assert ranks_of_q and min(abs(r - p * n) for r in ranks_of_q) <= 0.001 * n
+    assert row.n == n and row.q1 <= row.median <= row.q3
