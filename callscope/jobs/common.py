@@ -80,11 +80,11 @@ def model_data(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), pe
     training rows only, one slot per level, so an unseen level is all zeros.
     The split rows are cached while the preparation is fitted; the prepared
     training rows are then cached evenly spread for the iterative fits, and
-    the prepared test rows are checkpointed to the shared folder, so every
+    the prepared test rows are written to the shared folder, so every
     model scores them without recomputing the version merge. Call
     ``release()`` when the fits are done.
     """
-    from callscope.session import shared_root
+    from callscope.session import materialise
 
     base = labelled_calls(spark, data_dir, [*PREDICTORS, *extra])
     base = complete_rows(base, NUMERIC)
@@ -97,7 +97,6 @@ def model_data(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), pe
     test = prep.transform(split.where(~F.col("is_train"))).select(*keep)
     if persist:
         train = balanced_cache(train, n_train)
-        shared_root(spark)
-        test = test.checkpoint(eager=True)
+        test = materialise(test, "prepared_test_rows")
         split.unpersist()
     return ModelData(prep, train, test, slot_names(prep, CATEGORICAL, NUMERIC))

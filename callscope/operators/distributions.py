@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.columns import bin_index, usable_number
 from callscope.operators.joins import checked_small, join_on_keys
-from callscope.session import shared_root
+from callscope.session import materialise
 from callscope.operators.profile import unpivot_values
 from callscope.operators.ranks import (
     exact_quartiles,
@@ -166,10 +166,9 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
     map-side partial aggregate folds into at most pairs x bins^2 keys per
     task before the shuffle.
     """
-    # two passes (bounds, then cells): checkpoint the input so whatever
+    # two passes (bounds, then cells): write the input once so whatever
     # produced it runs once, and both passes only scan the written rows
-    shared_root(df.sparkSession)
-    df = df.select(*cols).checkpoint(eager=True)
+    df = materialise(df.select(*cols), "pair_density_input")
     usable = {c: usable_number(df, c) for c in cols}
     row = df.agg(*[F.min(usable[c]).alias(f"mn{i}") for i, c in enumerate(cols)],
                  *[F.max(usable[c]).alias(f"mx{i}") for i, c in enumerate(cols)]).first()

@@ -36,17 +36,16 @@ def join_on_keys(
 def checked_small(df: DataFrame, max_rows: int = 200_000) -> tuple[DataFrame, bool]:
     """Materialise a per-group table and tell whether it is small enough to broadcast.
 
-    The table is checkpointed to the shared checkpoint folder (cutting its
-    lineage, so it is computed once) and counted. At most ``max_rows`` rows
+    The table is written to the shared folder (cutting its lineage, so it
+    is computed once) and counted. At most ``max_rows`` rows
     it should be broadcast; beyond that the join falls back to a shuffle
     join, with adaptive execution splitting skewed keys. Use it for
     per-group statistics joined back to every row, where a shuffle join on a
     hot group key would send a third of the rows to one task.
     """
-    from callscope.session import shared_root
+    from callscope.session import materialise
 
-    shared_root(df.sparkSession)
-    cp = df.checkpoint(eager=True)
+    cp = materialise(df, "small_table")
     return cp, cp.count() <= max_rows
 
 

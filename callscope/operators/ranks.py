@@ -27,10 +27,9 @@ from callscope.operators.joins import join_on_keys
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    from callscope.session import shared_root
+    from callscope.session import materialise
 
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df, "value_counts")
 
 
 def value_buckets(df: DataFrame, order: str, buckets: int = 64, accuracy: int = 10000) -> Column:
@@ -67,8 +66,8 @@ def running_totals(
     when ``descending``); ``<v>_total`` sums it over the whole group.
     """
     parts = list(parts)
-    # one row per distinct value: small; checkpointed (shared folder) so the
-    # boundary job and the totals below read it instead of recomputing the input
+    # one row per distinct value: small; written once to the shared folder so
+    # the boundary job and the totals below read it instead of recomputing the input
     df = _materialise(df)
     bucket = value_buckets(df, order, buckets)
     if descending:

@@ -55,3 +55,17 @@ def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for the outputs of one run of a job."""
     return f"{shared_root(spark)}/callscope/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df, name: str):
+    """Write ``df`` as Parquet to a fresh folder of this run in the shared folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes nothing upstream) and lets
+    several passes over an intermediate result scan columnar files instead
+    of recomputing it; Parquet scans are vectorised, unlike reading back an
+    RDD checkpoint.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
