@@ -33,3 +33,17 @@ def test_calibration_bands_cover_held_out_rows(spark, small_dir):
     scored = models.gradient_boosted_trees(spark, small_dir)
     assert sum(b.n for b in bands) == scored.count()
     assert all(b.lo <= b.mean_score <= b.hi and 0.0 <= b.observed_rate <= 1.0 for b in bands)
+
+
+def test_plans_stay_on_the_jvm(spark, small_dir, capsys):
+    from callscope.jobs import features, ingest
+
+    jobs = [profiling.job_response_rates, profiling.quartile_summary, profiling.missing_profile,
+            charts.pair_density, charts.grouped_box_stats, charts.kde_curve, reports.client_contact_history,
+            reports.repeat_contact_fatigue, features.roc_curve, features.area_under_roc, features.one_hot_encode,
+            ingest.cast_export_fields, ingest.quarantine_export_lines]
+    for job in jobs:
+        job(spark, small_dir).explain(mode="formatted")
+        plan = capsys.readouterr().out
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+        assert "Scan parquet" in plan, job.__name__
