@@ -159,9 +159,23 @@ def _scaled_clusters(spark: SparkSession, data_dir: str):
 
 
 def cluster_calls_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out calls assigned to the nearer of two k-means centres fitted on scaled training vectors."""
+    """Held-out calls assigned to the nearer of two k-means centres fitted on scaled training vectors.
+
+    The assignment is written once to this run's folder; the silhouette of
+    that assignment (on the same scaled vectors) and the cluster sizes are
+    computed from it and written beside it as the clustering report.
+    """
+    from callscope.session import materialise
+
     _, _, test = _scaled_clusters(spark, data_dir)
-    return test.select("contact_id", F.col("cluster").cast("int").alias("cluster"), "label")
+    assigned = materialise(
+        test.select("contact_id", F.col("cluster").cast("int").alias("cluster"), "label", "scaled"),
+        "cluster_assignment")
+    value = models.silhouette(assigned, "scaled", "cluster")
+    report = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")) \
+                     .withColumn("silhouette", F.lit(float(value)))
+    report.write.mode("errorifexists").parquet(run_path(spark, "cluster_report"))
+    return assigned.select("contact_id", "cluster", "label")
 
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
