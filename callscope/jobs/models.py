@@ -252,10 +252,13 @@ def latest_scorer(spark: SparkSession, data_dir: str) -> str | None:
 
 
 def score_pending_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the scorer, reload it, and score every pending call."""
+    """Fit and save the scorer, reload it, score every pending call, and write the scored table."""
     path = fit_and_save_scorer(spark, data_dir)
     model = PipelineModel.load(path)
-    return models.score_with(model, pending_calls(spark, data_dir), ["pending_id"])
+    scored = models.score_with(model, pending_calls(spark, data_dir), ["pending_id"])
+    out = run_path(spark, "scored_pending_calls")
+    scored.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def expected_subscriptions_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
