@@ -37,13 +37,13 @@ def _runs(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], cut + 1]), np.append(cut, len(values[0]) - 1)
 
 
-def window_grams(docs: DataFrame, window: int) -> DataFrame:
+def window_grams(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
     """``gram``, ``doc``, ``low``, ``high``: the windows that start from word low to high share one smallest gram."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "body"):
-                words = Words(part["body"])
+            for part in slices(batch, text):
+                words = Words(part[text])
                 n = len(words.start)
                 count = np.diff(words.bounds)
                 left = np.repeat(words.bounds[1:], count) - np.arange(n)
@@ -67,21 +67,20 @@ def window_grams(docs: DataFrame, window: int) -> DataFrame:
                 doc = np.repeat(np.arange(len(part)), count)[starts]
                 low = starts - words.bounds[doc]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(value[first].view(np.int64)), part["doc"].take(pa.array(doc[first])),
+                    pa.array(value[first].view(np.int64)), part[key].cast(pa.int64()).take(pa.array(doc[first])),
                     pa.array(low[first].astype(np.int32)), pa.array(low[last].astype(np.int32)),
                 ], names=["gram", "doc", "low", "high"])
 
-    return docs.select("doc", "body").mapInArrow(mark, "gram long, doc long, low int, high int")
+    return docs.select(key, text).mapInArrow(mark, "gram long, doc long, low int, high int")
 
 
-def cut_stretches(marked: DataFrame, window: int) -> DataFrame:
+def cut_stretches(marked: DataFrame, key: str, text: str, window: int) -> DataFrame:
     """The words under each recurring gram's windows, as text: ``gram``, ``salt``, ``doc``, ``low``, ``body``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "body"):
-                words = Words(part["body"])
-                places = part["places"].combine_chunks() if isinstance(part["places"], pa.ChunkedArray) else part["places"]
+            for part in slices(batch, text):
+                words, places = Words(part[text]), part["places"]
                 flat = places.flatten()
                 doc = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
                 low = flat.field("low").to_numpy()
@@ -92,10 +91,10 @@ def cut_stretches(marked: DataFrame, window: int) -> DataFrame:
                 pieces = [raw[a:b] for a, b in zip(words.start[first[inside]].tolist(), words.end[last[inside]].tolist())]
                 yield pa.RecordBatch.from_arrays([
                     flat.field("gram").filter(pa.array(inside)), flat.field("salt").filter(pa.array(inside)),
-                    part["doc"].take(pa.array(doc[inside])), pa.array(low[inside]), pa.array(pieces, pa.binary()).cast(pa.string()),
+                    part[key].cast(pa.int64()).take(pa.array(doc[inside])), pa.array(low[inside]), pa.array(pieces, pa.binary()).cast(pa.string()),
                 ], names=["gram", "salt", "doc", "low", "body"])
 
-    return marked.select("doc", "body", "places").mapInArrow(cut, "gram long, salt int, doc long, low int, body string")
+    return marked.select(key, text, "places").mapInArrow(cut, "gram long, salt int, doc long, low int, body string")
 
 
 def later_occurrences(doc: np.ndarray, low: np.ndarray, words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,18 +201,19 @@ def remove_repeats(
     Occurrences of one gram beyond ``most_together`` are split over several
     automata; what is first in each of them then meets in a second search.
     """
-    keyed = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
-    marks = [F.xxhash64("body"), F.hash("body"), F.length("body")]
-    digests = keyed.where("body is not null").select("doc", *[m.alias(f"m{i}") for i, m in enumerate(marks)])
+    # Both joins with the texts use these columns as they are, so that Spark shuffles the texts once for the two.
+    keyed = docs.where(F.col(key).isNotNull()).select(key, text)
+    marks = [F.xxhash64(text), F.hash(text), F.length(text)]
+    digests = keyed.where(F.col(text).isNotNull()).select(F.col(key).alias("doc"), *[m.alias(f"m{i}") for i, m in enumerate(marks)])
     firsts = digests.groupBy("m0", "m1", "m2").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     copies = digests.join(firsts, ["m0", "m1", "m2"]).where("doc > first").select("doc").distinct()
 
-    grams = window_grams(keyed.join(copies, "doc", "left_anti"), window)
+    grams = window_grams(keyed.join(copies, F.col(key) == F.col("doc"), "left_anti"), key, text, window)
     same = F.count("*").over(Window.partitionBy("gram"))
     recurring = grams.withColumn("n", same).where("n > 1")
     salt = F.when(F.col("n") > most_together, F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / most_together))).otherwise(-1)
     places = recurring.groupBy("doc").agg(F.collect_list(F.struct("gram", salt.cast("int").alias("salt"), "low", "high")).alias("places"))
-    found = locate(cut_stretches(keyed.join(places, "doc"), window), window)
+    found = locate(cut_stretches(keyed.join(places, F.col(key) == F.col("doc")), key, text, window), window)
     found = materialise(found, "repeated_passages")
     ranges = found.where("body is null").select("doc", "low", "high")
     split = found.where("body is not null").select("gram", F.lit(-1).alias("salt"), "doc", "low", "body")
