@@ -131,7 +131,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_group: int = 100_000, roun
         return out.append_column("first", pa.array(first)).drop_columns(["group"])
 
     done: list[DataFrame] = []
-    rest, before = pieces.select(*columns), None
+    rest, before = materialise(pieces.select(*columns), "pieces"), None
     for turn in range(rounds):
         n = rest.count()
         groups = max(1, -(-n // per_group))
