@@ -19,8 +19,12 @@ from callscope.operators.sampling import oversample_minority
 from callscope.plans import models, selection
 from callscope.plans.features import complete_rows, fit_scaler, preparation_stages
 from callscope.session import run_path, table_path
+from callscope.sources.call_table import file_system
 from callscope.sources.tables import pending_calls
 
+# File that a saved scorer gets last.
+COMPLETE = "_complete"
+
 
 def _scored_test(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     md = model_data(spark, data_dir)
@@ -227,9 +231,21 @@ def fit_and_save_scorer(spark: SparkSession, data_dir: str) -> str:
     fitted = PipelineModel(stages=[*prep.stages, booster])
     path = f"{_pending_model_root(spark, data_dir)}/model-{_stamp()}"
     fitted.write().save(path)
+    # Written last: a model without it was cut short, and its text says what the model was fitted on.
+    fs, marker, _ = file_system(spark, f"{path}/{COMPLETE}")
+    stream = fs.create(marker)
+    stream.write(bytearray(_input_state(spark, data_dir).encode()))
+    stream.close()
     return path
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    """Bytes and newest change of the stored calls: other calls, another state."""
+    fs, calls, _ = file_system(spark, f"{data_dir.rstrip('/')}/campaign_calls.parquet")
+    status = fs.getFileStatus(calls)
+    return f"{fs.getContentSummary(calls).getLength()} {status.getModificationTime()}"
+
+
 def _stamp() -> str:
     import time
     import uuid
@@ -238,17 +254,21 @@ def _stamp() -> str:
 
 
 def latest_scorer(spark: SparkSession, data_dir: str) -> str | None:
-    """The newest complete saved scorer for this input, or None."""
-    from callscope.sources.call_table import _fs
-
+    """The newest complete scorer fitted on the calls as they are now, or None."""
     root = _pending_model_root(spark, data_dir)
-    fs, p, jvm = _fs(spark, root)
+    fs, p, jvm = file_system(spark, root)
     if not fs.exists(p):
         return None
-    done = [st.getPath().toString() for st in fs.listStatus(p)
-            if st.getPath().getName().startswith("model-")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "stages"))]
-    return sorted(done)[-1] if done else None
+    state = _input_state(spark, data_dir)
+    for path in sorted((st.getPath().toString() for st in fs.listStatus(p)), reverse=True):
+        marker = jvm.org.apache.hadoop.fs.Path(path, COMPLETE)
+        if fs.exists(marker):
+            stream = fs.open(marker)
+            said = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            if said == state:
+                return path
+    return None
 
 
 def score_pending_calls(spark: SparkSession, data_dir: str) -> DataFrame:

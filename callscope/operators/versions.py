@@ -12,8 +12,7 @@ def latest_rows(df: DataFrame, key: str = "contact_id", order: str = "loaded_at"
     Rows that tie on ``(key, order)`` must be exact copies, so any of them
     serves. The reduction is the maximum of ``struct(order, *others)``: an
     aggregate that Spark combines map-side before the shuffle, so a key with
-    very many copies collapses inside each task instead of landing whole in
-    one task, as a window would. Project the columns you need before
+    very many copies collapses inside each task. Project the columns you need before
     calling, so the scan stays pruned.
     """
     others = [c for c in df.columns if c not in (key, order)]

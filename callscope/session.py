@@ -44,7 +44,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def source_tag(data_dir: str) -> str:
     """A short stable tag of an input folder, so tables of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, name: str, data_dir: str) -> str:

@@ -1,39 +1,27 @@
-"""Streams of call loads: keep the current call table, and running daily outcome counts.
-
-Loads arrive as batches of call rows. Two jobs consume them:
-
-* ``start_current_calls`` records each micro-batch as a change set of the
-  persistent current-call table (``sources.call_table``), so a batch costs
-  in proportion to its own size, and compacts the table into a snapshot
-  every few batches; versions are batch numbers, so a batch replayed after
-  a failure finds its version already written and changes nothing.
-* ``start_daily_outcome_changes`` keeps, per call, the version counted so
-  far in Spark's state store (``applyInPandasWithState``) and emits count
-  changes per call day: when a later version replaces an earlier one, the
-  earlier version's day loses a call and the later one's gains it, so exact
-  copies and corrections never double-count and late rows are never dropped
-  (there is no watermark). The changes go to a file sink, which commits
-  each batch exactly once; ``daily_counts`` sums them.
-
-Progress and state live in the checkpoint folder, so both jobs resume
-after a stop with no lost or doubled rows.
+"""Streams of call loads: keep the current call table, and daily outcome counts.
+
+``start_current_calls`` records each micro-batch as a folder of the persistent
+current-call table (``sources.call_table``), so a batch costs in proportion to
+its own size, and joins small folders every few batches. A folder is named by
+the stream's own id and the batch number: a batch replayed after a failure
+finds itself written already, while another stream, or the same one begun
+anew, never takes its place.
+
+``start_daily_outcomes`` keeps the same kind of table with four narrow columns,
+and ``daily_counts`` counts it per day. Copies, corrections and late rows need
+no special care, because the table holds each call once, in its latest version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from callscope.functions.columns import label_from_outcome
-from callscope.sources.call_table import append_changes, compact
-
-CHANGE_SCHEMA = "call_date date, d_calls long, d_labelled long, d_yes long"
-STATE_SCHEMA = "loaded_us long, call_day int, label double"
+from callscope.sources.call_table import append_changes, compact, read_current
 
 
 def start_current_calls(
@@ -49,9 +37,10 @@ def start_current_calls(
     spark = source.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        append_changes(spark, batch, table, version, key, order)
-        if version % compact_every == 0:
+        # Spark writes the stream's id into its checkpoint before the first batch.
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        append_changes(spark, batch, table, f"{stream}-{batch_id:09d}", key, order)
+        if (batch_id + 1) % compact_every == 0:
             compact(spark, table, key, order)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -59,56 +48,13 @@ def start_current_calls(
     return writer.start()
 
 
-def _changes(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per call: compare the newest version in this batch with the stored one and emit count changes."""
-    best = None
-    for pdf in chunks:
-        top = pdf.loc[pdf["loaded_us"].idxmax()]
-        if best is None or top["loaded_us"] > best["loaded_us"]:
-            best = top
-    if best is None:
-        return
-    rows = []
-    if state.exists:
-        old_us, old_day, old_label = state.get
-        if best["loaded_us"] < old_us:
-            return
-        old_labelled = old_label is not None and not pd.isna(old_label)
-        rows.append((old_day, -1, -1 if old_labelled else 0, -1 if old_labelled and old_label == 1.0 else 0))
-    new_label = best["label"]
-    labelled = new_label is not None and not pd.isna(new_label)
-    rows.append((int(best["call_day"]), 1, 1 if labelled else 0, 1 if labelled and new_label == 1.0 else 0))
-    state.update((int(best["loaded_us"]), int(best["call_day"]), float(new_label) if labelled else None))
-    out = pd.DataFrame(rows, columns=["call_day", "d_calls", "d_labelled", "d_yes"])
-    out["call_date"] = pd.to_datetime(out["call_day"], unit="D").dt.date
-    yield out[["call_date", "d_calls", "d_labelled", "d_yes"]]
-
-
-def outcome_changes(source: DataFrame, key: str = "contact_id") -> DataFrame:
-    """The stream of per-day count changes implied by a stream of call versions."""
-    rows = source.select(
-        F.col(key),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                         F.col("loaded_at").cast("timestamp_ntz")).alias("loaded_us"),
-        F.datediff(F.to_date("call_ts"), F.lit("1970-01-01").cast("date")).alias("call_day"),
-        label_from_outcome("y").alias("label"),
-    )
-    return rows.groupBy(key).applyInPandasWithState(
-        _changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_daily_outcome_changes(source: DataFrame, out: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
-    """Write the count changes of a stream of call versions to ``out`` (exactly once per batch)."""
-    writer = (outcome_changes(source).writeStream.format("parquet").outputMode("append")
-              .option("path", out).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_daily_outcomes(source: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep call day, load time and outcome of every current call in a small table for ``daily_counts``."""
+    rows = source.select("contact_id", "loaded_at", F.to_date("call_ts").alias("call_date"), label_from_outcome("y").alias("label"))
+    return start_current_calls(rows, table, checkpoint, available_now=available_now)
 
 
-def daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current calls, labelled calls and subscriptions per call day, summed from the committed changes."""
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(out)
-    agg = changes.groupBy("call_date").agg(
-        F.sum("d_calls").alias("n_calls"), F.sum("d_labelled").alias("n_labelled"), F.sum("d_yes").alias("n_yes"))
-    return agg.where(F.col("n_calls") > 0)
+def daily_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current calls, labelled calls and subscriptions per call day."""
+    return read_current(spark, table).groupBy("call_date").agg(
+        F.count("*").alias("n_calls"), F.count("label").alias("n_labelled"), F.count_if(F.col("label") == 1.0).alias("n_yes"))

@@ -10,12 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from callscope.jobs import features as feature_jobs
 from callscope.jobs import models as jobs
 from callscope.jobs.common import model_data
 from callscope.operators import curves
 from callscope.plans import models
 
-FLOORS = {"logistic_regression": 0.75, "gradient_boosted_trees": 0.75, "random_forest": 0.65,
+FLOORS = {"logistic_regression": 0.75, "gradient_boosted_trees": 0.75, "random_forest": 0.70,
           "decision_tree": 0.65, "linear_svm": 0.65}
 
 
@@ -116,3 +117,18 @@ def test_tuning_picks_highest_mean_auc(spark, small_dir):
     assert best.mean_auc == max(r.mean_auc for r in rows)
     assert all(0.0 <= r.mean_auc <= 1.0 for r in rows)
     assert best.test_auc is not None and all(r.test_auc is None for r in rows if not r.is_best)
+
+
+def test_a_scorer_cut_short_is_not_used(spark, small_dir):
+    whole = jobs.fit_and_save_scorer(spark, small_dir)
+    assert jobs.latest_scorer(spark, small_dir) == whole
+    # a made-up later model of which only a first part was saved
+    spark.range(1).write.parquet(f"{whole.rsplit('/', 1)[0]}/model-9999999999999-cut/stages/0")
+    assert jobs.latest_scorer(spark, small_dir).endswith(whole.rsplit("/", 1)[1])
+
+
+def test_every_training_block_holds_one_level(spark, small_dir):
+    from callscope.functions.columns import CATEGORICAL, NUMERIC
+
+    rows = feature_jobs.fit_feature_preparation(spark, small_dir).where("is_train").select("features").collect()
+    assert rows and all(sum(r.features[: -len(NUMERIC)]) == len(CATEGORICAL) for r in rows)
