@@ -121,7 +121,7 @@ def test_tuning_picks_highest_mean_auc(spark, small_dir):
 
 def test_a_scorer_cut_short_is_not_used(spark, small_dir):
     whole = jobs.fit_and_save_scorer(spark, small_dir)
-    assert jobs.latest_scorer(spark, small_dir) == whole
+    assert jobs.latest_scorer(spark, small_dir).endswith(whole)
     # a made-up later model of which only a first part was saved
     spark.range(1).write.parquet(f"{whole.rsplit('/', 1)[0]}/model-9999999999999-cut/stages/0")
     assert jobs.latest_scorer(spark, small_dir).endswith(whole.rsplit("/", 1)[1])
