@@ -142,7 +142,8 @@ def locate(stretches: DataFrame, window: int, per_automaton: int = 20_000) -> Da
     """
 
     def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        table = table.combine_chunks()
+        # Parts of a split gram may share this automaton, so documents, not groups, give the order.
+        table = table.sort_by([("doc", "ascending"), ("low", "ascending")]).combine_chunks()
         doc, low = table["doc"].to_numpy(), table["low"].to_numpy().astype(np.int64)
         of, start, fresh = later_occurrences(doc, low, Words(table["body"].combine_chunks()), window)
         if len(of):
@@ -180,7 +181,7 @@ def locate(stretches: DataFrame, window: int, per_automaton: int = 20_000) -> Da
 
     group = F.xxhash64("gram", "salt")
     dealt = stretches.select(group.alias("group"), "gram", "doc", "low", (F.col("salt") >= 0).alias("split"), "body")
-    ordered = dealt.repartition("group").sortWithinPartitions("group", "doc", "low")
+    ordered = dealt.repartition("group").sortWithinPartitions("group")
     return ordered.mapInArrow(run, "gram long, doc long, low int, high int, body string")
 
 
