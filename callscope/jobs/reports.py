@@ -103,3 +103,8 @@ def repeat_contact_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = join_on_keys(calls.where(F.col("label").isNotNull()), before, ["client_id", "t_us"])
     grouped = joined.withColumn("prior_calls", F.least(F.col("cnt_before"), F.lit(10)).cast("int"))
     return response_rates(grouped, "prior_calls")
+
+
+def agent_note_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, how many current calls have a note on a callback, a complaint or a competitor's offer."""
+    return audits.note_mentions(current_calls(spark, data_dir, ["campaign_id", "agent_note"]))

@@ -189,3 +189,22 @@ def resent_lines(lines: DataFrame) -> DataFrame:
     ).where(F.col("n") > 1)
     return agg.select("line", "n", "n_files", F.col("_first.file_name").alias("first_file"),
                       F.col("_first.line_no").alias("first_line_no"))
+
+
+def note_mentions(calls: DataFrame) -> DataFrame:
+    """Per campaign: calls, calls with an agent note, and notes on callbacks, complaints and competitors' offers.
+
+    Words are runs of letters and digits; case and what stands between them
+    do not matter. A call counts once per column.
+    """
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower("agent_note"), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    said = {
+        "n_callback": words.rlike(" (callback|call back) "),
+        "n_complaint": words.contains(" complain"),
+        "n_competitor": words.rlike(" (elsewhere|competitors?) "),
+    }
+    flagged = said["n_callback"] | said["n_complaint"] | said["n_competitor"]
+    return calls.groupBy("campaign_id").agg(
+        F.count("*").alias("n_calls"), F.count("agent_note").alias("n_notes"),
+        *[F.count_if(c).alias(name) for name, c in said.items()], F.count_if(flagged).alias("n_flagged"),
+    )
