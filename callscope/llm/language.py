@@ -185,7 +185,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            for part in slices(batch, text, (8 << 20) // max(4, len(known.languages))):
+            for part in slices(batch, text, 3_000_000 // max(4, len(known.languages))):
                 words = Words(part[text])
                 labels = label_words(known.word_scores(words), words.bounds, penalty)
                 letters = (_LOWER[words.bytes] >= 97) & (_LOWER[words.bytes] <= 122)

@@ -87,7 +87,7 @@ class Words:
         return _range_hash(self.hash, at, at + n), at
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` with about ``most`` bytes of text each, so that memory stays bounded."""
     import pyarrow.compute as pc
 
