@@ -30,7 +30,7 @@ def current_calls(spark: SparkSession, data_dir: str, cols: Sequence[str]) -> Da
 
     The scan reads only the listed columns plus the key and load time.
     """
-    want = ["contact_id", "loaded_at", *[c for c in cols if c not in ("contact_id", "loaded_at")]]
+    want = list(dict.fromkeys(["contact_id", "loaded_at", *cols]))
     return valid_calls(campaign_calls(spark, data_dir, want))
 
 
