@@ -143,7 +143,8 @@ def tune_boosted_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
                                       parallelism=4, seed=SEED)
     refit = models.fit_classifier("gradient_boosted_trees", md.train, **selection.best_model(result))
     md.release()
-    refit.write().save(run_path(spark, "tuned_boosted_trees"))
+    # Saved with its preparation, so that it can score calls as stored.
+    PipelineModel([*md.prep.stages, refit]).write().save(run_path(spark, "tuned_boosted_trees"))
     test_auc = curves.area_under_roc(models.score_table(refit, md.test), "score", "label").first()["auc"]
     rows = [(g["maxDepth"], g["maxBins"], g["maxIter"], result.mean_auc[k], k == result.best,
              float(test_auc) if k == result.best and test_auc is not None else None)
