@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +161,12 @@ class SignatureTree:
                     self.labels[self.labels == high] = low
 
 
+def block_ends(table: pa.Table) -> list[int]:
+    """Where each run of rows with one ``block`` ends."""
+    block = table["block"].to_numpy()
+    return [*(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+
+
 def link_groups(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join the similar documents of each ``block``.
 
@@ -167,21 +174,29 @@ def link_groups(rows: DataFrame, n: int, percent: int) -> DataFrame:
     already), ``asks`` (a pair needs one document that asks) and ``body``.
     """
 
-    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def compare(table: pa.Table) -> pa.RecordBatch:
         sets: list[np.ndarray] = []
         for batch in table.to_batches():
             for part in parts(batch, "body"):
                 hashes, bounds = shingle_sets(part["body"], n)
                 sets += [hashes[x:y] for x, y in zip(bounds, bounds[1:])]
-        label, asks = table["label"].to_numpy().copy(), table["asks"].to_numpy()
-        block = table["block"].to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+        label, asks = table["label"].to_numpy(), table["asks"].to_numpy()
         new = label.copy()
-        for a, b in zip(cuts, cuts[1:]):
+        cuts = block_ends(table)
+        for a, b in zip([0, *cuts], cuts):
             if b - a > 1:
                 new[a:b] = SignatureTree(sets[a:b], percent, label[a:b], asks[a:b]).join()
         changed = new != label
-        yield pa.RecordBatch.from_arrays([pa.array(label[changed]), pa.array(new[changed])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(label[changed]), pa.array(new[changed])], ["a", "b"])
+
+    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Compare whole blocks, with the sets of about a megabyte of text (one block at least) in memory at once."""
+        cuts = np.array(block_ends(table))
+        sizes = pc.fill_null(pc.binary_length(table["body"]), 0).to_numpy()
+        share = np.cumsum(sizes, dtype=np.int64)[cuts - 1] // 1_000_000
+        ends = cuts[np.append(share[1:] != share[:-1], True)].tolist()
+        for a, b in zip([0, *ends], ends):
+            yield compare(table.slice(a, b - a))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
