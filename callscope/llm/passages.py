@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.words import Words, slices
@@ -209,9 +209,10 @@ def remove_repeats(
     firsts = digests.groupBy("m0", "m1", "m2").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     copies = digests.join(firsts, ["m0", "m1", "m2"]).where("doc > first").select("doc").distinct()
 
-    grams = window_grams(keyed.join(copies, F.col(key) == F.col("doc"), "left_anti"), key, text, window)
-    same = F.count("*").over(Window.partitionBy("gram"))
-    recurring = grams.withColumn("n", same).where("n > 1")
+    # Counts come from a table of their own: Spark splits a very common gram only where both sides of the join are shuffled as read.
+    grams = materialise(window_grams(keyed.join(copies, F.col(key) == F.col("doc"), "left_anti"), key, text, window), "grams")
+    counts = materialise(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "recurring_grams")
+    recurring = grams.join(counts.hint("merge"), "gram")
     salt = F.when(F.col("n") > most_together, F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / most_together))).otherwise(-1)
     places = recurring.groupBy("doc").agg(F.collect_list(F.struct("gram", salt.cast("int").alias("salt"), "low", "high")).alias("places"))
     found = locate(cut_stretches(keyed.join(places, F.col(key) == F.col("doc")), key, text, window), window)
