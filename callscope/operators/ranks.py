@@ -56,20 +56,25 @@ def running_totals(
     order: str,
     values: Sequence[str],
     descending: bool = False,
-    buckets: int = 64,
+    buckets: int | None = None,
+    per_range: int = 1_000_000,
 ) -> DataFrame:
     """Add ``<v>_before`` and ``<v>_total`` for every column ``v`` in ``values``.
 
     ``df`` holds one row per distinct ``(parts, order)``; nulls in ``order``
     must be removed first. ``<v>_before`` sums ``v`` over the rows of the same
     ``parts`` whose ``order`` comes strictly earlier (ascending, or descending
-    when ``descending``); ``<v>_total`` sums it over the whole group.
+    when ``descending``); ``<v>_total`` sums it over the whole group. Without
+    ``buckets`` there is a range for every ``per_range`` rows, 64 at least, so
+    that the work of one task stays the same as the table grows.
     """
     parts = list(parts)
     # one row per distinct value: small; written once to the shared folder so
     # the boundary job and the totals below read it instead of recomputing the input
     df = _materialise(df)
-    bucket = value_buckets(df, order, buckets)
+    if buckets is None:
+        buckets = max(64, -(-df.count() // per_range))
+    bucket = value_buckets(df, order, buckets, accuracy=max(10_000, 20 * buckets))
     if descending:
         bucket = F.lit(buckets) - bucket
     b = df.withColumn("_bucket", bucket.cast("int"))
@@ -106,7 +111,7 @@ def values_at_positions(
     parts: Sequence[str],
     value: str,
     positions: dict[str, Column],
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Look up sorted values by zero-based position within each group.
 

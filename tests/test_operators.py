@@ -52,11 +52,12 @@ def test_quartiles_match_numpy_on_random_groups(spark):
         assert got[g][1:] == pytest.approx(tuple(q))
 
 
-def test_running_totals_match_brute_force(spark):
+@pytest.mark.parametrize("ranges", [{"buckets": 7}, {}, {"per_range": 5}])
+def test_running_totals_match_brute_force(spark, ranges):
     rnd = random.Random(3)
     rows = [(rnd.choice(["x", "y", None]), float(rnd.randint(0, 300)), rnd.randint(1, 5)) for _ in range(2000)]
     df = spark.createDataFrame(rows, "g string, v double, c long").groupBy("g", "v").agg(F.sum("c").alias("c"))
-    out = ranks.running_totals(df, ["g"], "v", ["c"], descending=True, buckets=7).collect()
+    out = ranks.running_totals(df, ["g"], "v", ["c"], descending=True, **ranges).collect()
     table = {}
     for r in df.collect():
         table.setdefault(r.g, []).append((r.v, r.c))
