@@ -7,7 +7,10 @@
    shard the windows that occur at least twice are confirmed and compiled into
    an automaton over words, and all stretches of the shard stream through it.
    That locates every occurrence of every recurring window.
-3. All occurrences but the first give their words to be removed.
+3. A very common gram is split over several automata. The first occurrence of
+   every window in each of them is then dealt by the digest of the window, so
+   that equal windows meet wherever they were searched.
+4. All occurrences but the first give their words to be removed.
 
 An exact copy of an earlier document needs no search: all its windows recur.
 """
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.words import Words, slices
+from callscope.llm.words import Words, _range_hash, mix, slices
 from callscope.session import materialise
 
 GRAM = 8
@@ -98,17 +101,16 @@ def cut_stretches(marked: DataFrame, key: str, text: str, window: int) -> DataFr
 
 
 def later_occurrences(doc: np.ndarray, low: np.ndarray, words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretch and start of every window that occurred before, and which stretches hold a first occurrence.
+    """Stretch and start of every window that occurred before, and the word at which each different window first begins.
 
     Stretches must come in the order in which occurrences count as earlier.
     """
     none = np.zeros(0, np.int64)
-    fresh = np.ones(len(doc), bool)
     hashes, at = words.windows(window)
     _, first, count = np.unique(hashes, return_index=True, return_counts=True)
     recurring = at[first[count > 1]]
     if not len(recurring):
-        return none, none, fresh
+        return none, none, at[first]
     # One character stands for one word; a separator keeps matches inside their stretch.
     _, letter = np.unique(words.hash, return_inverse=True)
     letter = letter + 0x100
@@ -129,37 +131,41 @@ def later_occurrences(doc: np.ndarray, low: np.ndarray, words: Words, window: in
     source = np.searchsorted(words.bounds + np.arange(len(words.bounds)), places, side="right") - 1
     origin = low[source] + places - words.bounds[source] - source
     later = (doc[of] != doc[source[which]]) | (start != origin[which])
-    fresh[:] = False
-    fresh[of[~later]] = True
-    return of[later], start[later], fresh
+    return of[later], start[later], at[first]
 
 
-def locate(stretches: DataFrame, window: int, per_automaton: int = 20_000) -> DataFrame:
-    """Word ranges to remove (``doc``, ``low``, ``high``), and stretches with first occurrences (``body`` not null).
+def locate(stretches: DataFrame, window: int, per_automaton: int) -> DataFrame:
+    """Word ranges to remove (``doc``, ``low``, ``high``), and first occurrences of the windows of split grams.
 
     ``stretches``: ``gram``, ``salt``, ``doc``, ``low`` and ``body``. Those of
     one gram and salt go to one automaton, which serves many such groups.
+    First occurrences have no ``high`` but the window's digest, ``m0`` and ``m1``.
     """
 
     def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
         # Parts of a split gram may share this automaton, so documents, not groups, give the order.
         table = table.sort_by([("doc", "ascending"), ("low", "ascending")]).combine_chunks()
         doc, low = table["doc"].to_numpy(), table["low"].to_numpy().astype(np.int64)
-        of, start, fresh = later_occurrences(doc, low, Words(table["body"].combine_chunks()), window)
+        words = Words(table["body"].combine_chunks())
+        of, start, begin = later_occurrences(doc, low, words, window)
+        names = ["doc", "low", "high", "m0", "m1"]
         if len(of):
             order = np.lexsort((start, of))
             of, start = of[order], start[order]
             first, last = _runs([of, start - np.arange(len(start))])
+            none = pa.nulls(len(first), pa.int64())
             yield pa.RecordBatch.from_arrays([
-                pa.nulls(len(first), pa.int64()), pa.array(doc[of[first]]), pa.array(start[first].astype(np.int32)),
-                pa.array((start[last] + window).astype(np.int32)), pa.nulls(len(first), pa.string()),
-            ], names=["gram", "doc", "low", "high", "body"])
-        again = table.filter(pa.array(fresh & (table["split"].to_numpy(zero_copy_only=False))))
-        for batch in again.select(["gram", "doc", "low", "body"]).to_batches():
-            yield pa.RecordBatch.from_arrays(
-                [batch["gram"], batch["doc"], batch["low"], pa.nulls(len(batch), pa.int32()), batch["body"]],
-                names=["gram", "doc", "low", "high", "body"],
-            )
+                pa.array(doc[of[first]]), pa.array(start[first].astype(np.int32)), pa.array((start[last] + window).astype(np.int32)), none, none,
+            ], names=names)
+        stretch = np.searchsorted(words.bounds, begin, side="right") - 1
+        split = table["split"].to_numpy()[stretch]
+        begin, stretch = begin[split], stretch[split]
+        if len(begin):
+            digest = [_range_hash(h, begin, begin + window).view(np.int64) for h in (words.hash, mix(words.hash + np.uint64(1)))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc[stretch]), pa.array((low[stretch] + begin - words.bounds[stretch]).astype(np.int32)),
+                pa.nulls(len(begin), pa.int32()), *map(pa.array, digest),
+            ], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -182,11 +188,22 @@ def locate(stretches: DataFrame, window: int, per_automaton: int = 20_000) -> Da
     group = F.xxhash64("gram", "salt")
     dealt = stretches.select(group.alias("group"), "gram", "doc", "low", (F.col("salt") >= 0).alias("split"), "body")
     ordered = dealt.repartition("group").sortWithinPartitions("group")
-    return ordered.mapInArrow(run, "gram long, doc long, low int, high int, body string")
+    return ordered.mapInArrow(run, "doc long, low int, high int, m0 long, m1 long")
+
+
+def later_windows(firsts: DataFrame, window: int) -> DataFrame:
+    """Word ranges (``doc``, ``low``, ``high``) of the windows in ``firsts`` that a document with a smaller key holds too.
+
+    One automaton sees all windows of a document that share a gram, so a
+    window comes once from each document, and the documents alone decide.
+    """
+    shared = firsts.groupBy("m0", "m1").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    later = firsts.join(shared, ["m0", "m1"]).where("doc > first")
+    return later.select("doc", "low", (F.col("low") + window).alias("high"))
 
 
 def remove_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 20, most_together: int = 20_000
+    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 20, most_together: int = 20_000, per_automaton: int = 20_000
 ) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_words`` and ``n_removed``.
 
@@ -200,7 +217,9 @@ def remove_repeats(
     equal results. Columns named like the two counts are replaced.
 
     Occurrences of one gram beyond ``most_together`` are split over several
-    automata; what is first in each of them then meets in a second search.
+    automata; the windows that are first in each of them are then compared
+    by digest. An automaton takes whole groups until it has ``per_automaton``
+    stretches.
     """
     # Both joins with the texts use these columns as they are, so that Spark shuffles the texts once for the two.
     keyed = docs.where(F.col(key).isNotNull()).select(key, text)
@@ -215,12 +234,10 @@ def remove_repeats(
     recurring = grams.join(counts.hint("merge"), "gram")
     salt = F.when(F.col("n") > most_together, F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / most_together))).otherwise(-1)
     places = recurring.groupBy("doc").agg(F.collect_list(F.struct("gram", salt.cast("int").alias("salt"), "low", "high")).alias("places"))
-    found = locate(cut_stretches(keyed.join(places, F.col(key) == F.col("doc")), key, text, window), window)
+    found = locate(cut_stretches(keyed.join(places, F.col(key) == F.col("doc")), key, text, window), window, per_automaton)
     found = materialise(found, "repeated_passages")
-    ranges = found.where("body is null").select("doc", "low", "high")
-    split = found.where("body is not null").select("gram", F.lit(-1).alias("salt"), "doc", "low", "body")
-    if not split.isEmpty():
-        ranges = ranges.unionByName(locate(split, window).select("doc", "low", "high"))
+    ranges = found.where("high is not null").select("doc", "low", "high")
+    ranges = ranges.unionByName(later_windows(found.where("high is null"), window))
     cuts = ranges.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("cuts"))
     cuts = cuts.unionByName(copies.select("doc", F.array(F.struct(F.lit(0).alias("low"), F.lit(-1).alias("high"))).alias("cuts")))
     return cut_words(docs.join(cuts, F.col(key) == F.col("doc"), "left").drop("doc").withColumnRenamed("cuts", "__cuts"), text, window)

@@ -7,6 +7,7 @@ import re
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from callscope.llm import (
 )
 from callscope.llm.graph import components
 from callscope.llm.jobs import URL_RULES, vocabulary_file
+from callscope.llm.words import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, N_Words string, lang string"
@@ -129,6 +131,20 @@ def test_repeated_passages(docs, texts, together):
     assert all(left[i][2] == texts[i] for i in left if not left[i][1])
 
 
+def test_passages_around_a_common_phrase_meet_across_automata(spark):
+    rng = random.Random(8)
+    many = words(rng, 100_000, 10**6)
+    hashes, at = Words(pa.array([" ".join(many)])).windows(passages.GRAM)
+    k = at[hashes.argmin()]
+    phrase = many[k : k + passages.GRAM]  # the smallest gram of every window that holds it
+    around = [words(rng, 6, 10**6) + phrase + words(rng, 6, 10**6) for _ in range(30)]
+    picked = [rng.randrange(30) for _ in range(90)]
+    docs = spark.createDataFrame([(i, " ".join(around[p])) for i, p in enumerate(picked)], "doc_id long, text string")
+    docs = docs.withColumn("text", F.concat_ws(" ", "text", F.concat(F.lit("end"), "doc_id")))  # no exact copies
+    left = passages.remove_repeats(docs, most_together=5, per_automaton=5)
+    assert by_id(left, "n_removed") == {i: (20 if p in picked[:i] else 0,) for i, p in enumerate(picked)}
+
+
 def test_chats_read_back(spark):
     # made-up turns: control strings, escapes, repeated roles, nulls and repeated rows
     said = ["<|im_end|>\n", "\\p <\\p <| \\b", None, "", "<|turn|>", "plain", "<|im_start|>assistant\nok", "漢 ü"]
