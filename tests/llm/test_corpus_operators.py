@@ -145,6 +145,16 @@ def test_passages_around_a_common_phrase_meet_across_automata(spark):
     assert by_id(left, "n_removed") == {i: (20 if p in picked[:i] else 0,) for i, p in enumerate(picked)}
 
 
+def test_split_grams_are_dealt_on_by_window(spark):
+    rng = random.Random(9)
+    bodies = [" ".join(words(rng, 20, 10**6)) for _ in range(50)]
+    rows = [(1, i % 4, i, 0, bodies[i % 50]) for i in range(400)]
+    stretches = spark.createDataFrame(rows, "gram long, salt int, doc long, low int, body string")
+    firsts = passages.locate(stretches, 20, per_automaton=1).where("high is null")
+    sizes = [r["count"] for r in firsts.groupBy("m0", "m1").count().collect()]
+    assert len(sizes) == 50 and max(sizes) <= 4
+
+
 def test_chats_read_back(spark):
     # made-up turns: control strings, escapes, repeated roles, nulls and repeated rows
     said = ["<|im_end|>\n", "\\p <\\p <| \\b", None, "", "<|turn|>", "plain", "<|im_start|>assistant\nok", "漢 ü"]
