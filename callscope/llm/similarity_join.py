@@ -44,7 +44,8 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     whole = _range_hash(words.hash, words.bounds[short], words.bounds[short + 1])
     doc = np.concatenate([np.searchsorted(words.bounds, at, side="right") - 1, short]).astype(np.uint64)
     packed = np.unique((doc << np.uint64(_HASH_BITS)) | (np.concatenate([hashes, whole]) >> np.uint64(64 - _HASH_BITS)))
-    bounds = np.searchsorted(packed, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(_HASH_BITS))
+    # The end of text 4096 would not fit in 64 bits, so the last bound is the length.
+    bounds = np.append(np.searchsorted(packed, np.arange(len(texts), dtype=np.uint64) << np.uint64(_HASH_BITS)), len(packed))
     return packed & np.uint64((1 << _HASH_BITS) - 1), bounds
 
 

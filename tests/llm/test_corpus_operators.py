@@ -92,6 +92,12 @@ def test_near_duplicates(docs, texts, together):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_every_short_text_of_a_large_batch_is_grouped(spark):
+    docs = spark.range(8192).coalesce(1).selectExpr("id as doc_id", "concat('text ', id % 4096) as text")
+    got = by_id(similarity_join.near_duplicates(docs), "n_shingles", "component_id")
+    assert got == {i: (1, i % 4096) for i in range(8192)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
