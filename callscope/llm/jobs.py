@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import decontamination, language, line_cleaning, packing, passages, resharding, similarity_join, token_counts, url_filter
+from callscope.session import materialise, run_path
 from callscope.sources.tables import read_table
 
 # Allowed and blocked parts of the web; the longest fitting rule wins.
@@ -58,15 +59,24 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents dealt from the files that hold them to 24 shards of near equal bytes."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select(
-        "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.input_file_name().alias("file"),
-    )
-    placed = resharding.reshard(resharding.number_files(docs, "file", "old_shard"), "old_shard", "size", 24)
-    return placed.select(
+    """All documents moved from the files that hold them to 24 shards of near equal bytes.
+
+    The shards that change are written to the shared folder, and what is
+    returned of their documents is read from there.
+    """
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size")
+    digest = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "_metadata.file_path", "_metadata.row_index"])
+    docs = resharding.number_files(docs, "file_path", "old_shard")
+    # Places are found without the texts, which then follow by file and row: keys may repeat or be null.
+    placed = resharding.reshard(docs.select("doc_id", size, digest, "row_index", "old_shard"), "old_shard", "size", 24)
+    placed = materialise(placed, "placement")
+    places = placed.select("doc_id", "old_shard", "row_index", "shard", "slot").hint("merge")
+    moved = docs.select("old_shard", "row_index", "text").join(places, ["old_shard", "row_index"])
+    written = resharding.rewrite_changed(moved, "old_shard", run_path(spark, "shards"))
+    unchanged = placed.join(F.broadcast(written.select("shard").distinct()), "shard", "left_anti")
+    columns = ["doc_id", "size", "text_crc32", "shard", "slot", "old_shard"]
+    return written.select("doc_id", size, digest, "shard", "slot", "old_shard").unionByName(unchanged.select(*columns)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )

@@ -65,7 +65,7 @@ def number_files(rows: DataFrame, file: str, number: str) -> DataFrame:
     """Number the stored files from 0 in name order, as the old shards of the rows read from them."""
     names = rows.select(file).distinct()
     numbered = names.withColumn(number, F.row_number().over(Window.orderBy(file)) - 1)
-    return rows.join(numbered, file, "left").drop(file)
+    return rows.join(F.broadcast(numbered), file, "left").drop(file)
 
 
 def reshard(docs: DataFrame, old: str, size: str, shards: int, key: str = "doc_id", blocks: int = 1024) -> DataFrame:
@@ -130,4 +130,4 @@ def rewrite_changed(placed: DataFrame, old: str, path: str, shard: str = "shard"
     moved = placed.where(~F.col(old).eqNullSafe(F.col(shard)))
     changed = moved.select(F.explode(F.array(old, shard)).alias(shard)).distinct()
     placed.join(F.broadcast(changed), shard, "left_semi").write.partitionBy(shard).parquet(path)
-    return placed.sparkSession.read.parquet(path)
+    return placed.sparkSession.read.schema(placed.schema).parquet(path)

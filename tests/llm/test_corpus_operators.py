@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 import tempfile
+import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,9 @@ from callscope.llm import (
     chat, decontamination, language, line_cleaning, packing, passages, resharding, similarity_join, token_counts, url_filter,
 )
 from callscope.llm.graph import components
-from callscope.llm.jobs import URL_RULES, vocabulary_file
+from callscope.llm.jobs import URL_RULES, reshard_documents, vocabulary_file
 from callscope.llm.words import Words
+from callscope.session import shared_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, N_Words string, lang string"
@@ -278,6 +281,21 @@ def test_resharding_moves_little_and_evens_out(spark):
     assert written.count() == 3000
 
 
+def test_resharding_writes_the_texts_to_their_shards(spark, tmp_path):
+    rows = [(i // 2 or None, f"text {i} " * (i % 9) if i % 11 else None) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    runs = Path(shared_root(spark)) / "callscope/runs"
+    before = set(runs.glob("shards-*"))
+    got = reshard_documents(spark, str(tmp_path)).collect()
+    (new,) = set(runs.glob("shards-*")) - before
+    stored = spark.read.parquet(str(new)).collect()
+    order = lambda found: sorted(found, key=repr)
+    assert order((r.doc_id, r.text) for r in stored) == order(rows)
+    size = lambda text: len((text or "").encode()) + 8
+    assert order((r.doc_id, r.shard, r.slot, r.size, r.text_crc32) for r in got) == order(
+        (r.doc_id, r.shard, r.slot, size(r.text), zlib.crc32((r.text or "").encode())) for r in stored)
+
+
 def test_cheapest_flow_moves_the_least():
     sent = resharding.cheapest_flow([50, 10, 0], [20, 20, 20])
     assert sum(sent.values()) == 60 and sum(n for (i, j), n in sent.items() if i != j) == 30
