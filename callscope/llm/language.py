@@ -138,8 +138,10 @@ def best_path(scores: np.ndarray, penalty: float) -> list[int]:
 def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi labels of every text's words.
 
-    A text keeps one label throughout if no stretch gains more than a switch
-    costs by taking another language; only the other texts need a search.
+    A text keeps one label throughout if no stretch gains more than half of
+    what a switch costs by taking another language: even two such stretches
+    that fill the text do not pay for the switch between them. Only the other
+    texts need a search.
     """
     n = np.diff(bounds)
     of_word = np.repeat(np.arange(len(n)), n)
@@ -156,11 +158,11 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
         first = np.zeros(len(gain), bool)
         first[bounds[:-1][n > 0]] = True
         lift = np.maximum(gain - np.where(first, np.inf, before), scores[:, column] - own)
-        np.logical_or.at(mixed, of_word[lift > penalty], True)
+        np.logical_or.at(mixed, of_word[lift > penalty / 2], True)
         # A stretch that begins with the text's first word starts from that word's own base.
         base = gain[bounds[:-1][n > 0]] - (scores[:, column] - own)[bounds[:-1][n > 0]]
         whole = gain - np.repeat(base, n[n > 0])
-        np.logical_or.at(mixed, of_word[whole > penalty], True)
+        np.logical_or.at(mixed, of_word[whole > penalty / 2], True)
     for i in np.flatnonzero(mixed):
         labels[bounds[i] : bounds[i + 1]] = best_path(scores[bounds[i] : bounds[i + 1]], penalty)
     return labels

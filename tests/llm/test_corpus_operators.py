@@ -223,6 +223,11 @@ def test_viterbi_shortcut_equals_the_full_search(model):
         assert worth(labels[a:b], scores[a:b]) == pytest.approx(worth(language.best_path(scores[a:b], 8.0), scores[a:b]))
 
 
+def test_two_languages_beat_a_third_that_fits_both_halves():
+    scores = np.array([[0.0, -40.0, -15.0], [-40.0, 0.0, -15.0]])
+    assert language.label_words(scores, np.array([0, 2]), 25.0).tolist() == [0, 1]
+
+
 def test_token_counts_equal_the_library(docs, texts, spark):
     from tokenizers import Tokenizer
 
