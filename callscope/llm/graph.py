@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.session import materialise
 
 
-def components(links: DataFrame, a: str = "a", b: str = "b", most_rounds: int = 60) -> DataFrame:
+def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of a link.
 
     Alternates two steps until nothing changes: every node hands its smallest
@@ -19,7 +19,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b", most_rounds: int =
     high, low = F.greatest(a, b), F.least(a, b)
     current = materialise(links.where(F.col(a) != F.col(b)).select(high.alias("u"), low.alias("v")).distinct(), "links")
     mark = None
-    for _ in range(most_rounds):
+    while True:
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         # The larger neighbours of u are the upper ends of links whose lower end is u.

@@ -6,12 +6,17 @@ DataFrame that carries ids, counts and digests instead of the texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import decontamination, language, line_cleaning, packing, passages, resharding, similarity_join, token_counts, url_filter
+from callscope.llm import (
+    decontamination, divergence, language, line_cleaning, packing, passages, resharding, similarity_join, simhash, token_counts, url_filter,
+    vector_codes,
+)
+from callscope.operators.joins import bounded_broadcast
 from callscope.session import materialise, run_path
 from callscope.sources.tables import read_table
 
@@ -107,3 +112,25 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = passages.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte code of every embedding, its error, the error of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    coded, codebooks = vector_codes.compress(vectors, keep=("vec_id", "label"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = coded.select("row.*", F.lower(F.hex("code")).alias("code"), "error")
+    by_label = bounded_broadcast(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of terms, and the terms that mark each source."""
+    return divergence.divergences(read_table(spark, data_dir, "documents", ["text", "lang", "source"]))
+
+
+def group_near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the group of documents within three bits of each other."""
+    return simhash.near_fingerprints(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
