@@ -102,7 +102,12 @@ def joint_prices(shares: np.ndarray) -> np.ndarray:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Prices of the source pairs of one block; rows without a term list its sources with the share of an absent term."""
+    """Prices of the source pairs of one block; rows without a term list its sources with the share of an absent term.
+
+    Terms that none of these sources uses are not among the rows. ``value`` is
+    what the others cost beyond absent terms, and ``absent`` what all kept
+    terms of the language would cost if both sources lacked them.
+    """
     listed = pc.is_null(table["term"])
     known = table.filter(listed)
     names = known["source"].combine_chunks()
@@ -110,14 +115,16 @@ def _compare(table: pa.Table) -> pa.Table:
     term = used["term"].combine_chunks().dictionary_encode()
     shares = np.repeat(known["p"].to_numpy()[None], len(term.dictionary), axis=0)
     shares[term.indices.to_numpy(), pc.index_in(used["source"], names).to_numpy()] = used["p"].to_numpy()
-    price = joint_prices(shares)
+    p = known["p"].to_numpy()
+    lacking = (p[:, None] - p) ** 2 // p
+    price = joint_prices(shares) - len(shares) * lacking
     tile = known["tile"].to_numpy()
     i, j = table["i"][0].as_py(), table["j"][0].as_py()
     mine = (np.minimum.outer(tile, tile) == i) & (np.maximum.outer(tile, tile) == j) & ~np.eye(len(tile), dtype=bool)
     a, b = np.nonzero(mine)
     return pa.table({
         "lang": pa.repeat(table["lang"][0].as_py(), len(a)), "source": names.take(pa.array(a)), "item": names.take(pa.array(b)),
-        "value": price[a, b],
+        "value": price[a, b], "absent": known["n_terms"][0].as_py() * lacking[a, b],
     })
 
 
@@ -174,10 +181,12 @@ def divergences(
     tiles = F.explode(F.expr("sequence(0, tiles - 1)")).alias("other")
     block = F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block")
     absent = F.when(F.col("n_terms") > 0, share("0", "greatest(total + n_terms, 1)")).otherwise(1).alias("p")
-    listed = groups.select("lang", "source", F.lit(None).cast("string").alias("term"), absent, "tile", "tiles", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
-    entries = used.select("lang", "source", "term", "p", "tile", "tiles", block).unionByName(listed).select("*", tiles)
-    entries = entries.select("lang", "block", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "source", "term", "p", "tile")
-    priced = entries.groupBy("lang", "block", "i", "j").applyInArrow(_compare, "lang string, source string, item string, value long")
-    pairs = priced.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    listed = groups.select(
+        "lang", "source", F.lit(None).cast("string").alias("term"), absent, "n_terms", "tile", "tiles", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")
+    )
+    entries = used.select("lang", "source", "term", "p", "n_terms", "tile", "tiles", block).unionByName(listed).select("*", tiles)
+    entries = entries.select("lang", "block", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "source", "term", "p", "n_terms", "tile")
+    priced = entries.groupBy("lang", "block", "i", "j").applyInArrow(_compare, "lang string, source string, item string, value long, absent long")
+    pairs = priced.groupBy("lang", "source", "item").agg((F.sum("value") + F.max("absent")).alias("value"))
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(ranked).alias("rank"))
     return pairs.unionByName(marked)

@@ -160,6 +160,7 @@ def compress(
     usable = usable.where(F.size("vector") == size)
     first = usable.orderBy(F.col("place").asc_nulls_last(), "vector").limit(entries).select("vector").collect()
     start = np.floor(np.array([r["vector"] for r in first], float).reshape(len(first), parts, size // parts) * scale)
+    start = start.clip(-2 * LARGEST, 2 * LARGEST)  # beyond the limit either way, which the first round reports
     history = start.astype(np.int64).transpose(1, 0, 2)[None]
 
     frame, path = usable.select("row", "vector"), None
