@@ -127,13 +127,13 @@ def education_ordinal(c: str | Column, levels: dict[str, int] = EDUCATION_LEVELS
 
 
 def is_integer_text(c: str | Column) -> Column:
-    """Optional minus sign followed by digits only."""
-    return F.coalesce(_col(c).rlike(r"^-?[0-9]+$"), F.lit(False))
+    """Optional sign followed by digits only."""
+    return F.coalesce(_col(c).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
 
 
 def is_decimal_text(c: str | Column) -> Column:
-    """Optional minus sign, digits, a point and digits (a decimal comma does not match)."""
-    return F.coalesce(_col(c).rlike(r"^-?[0-9]+\.[0-9]+$"), F.lit(False))
+    """Optional sign, digits, a point and digits (a decimal comma does not match)."""
+    return F.coalesce(_col(c).rlike(r"^[+-]?[0-9]+\.[0-9]+$"), F.lit(False))
 
 
 def bin_index(x: Column, lo: Column, hi: Column, bins: Column | int) -> Column:

@@ -13,12 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import bin_index, usable_number
 from callscope.operators.joins import checked_small, join_on_keys
-from callscope.session import materialise
 from callscope.operators.profile import unpivot_values
 from callscope.operators.ranks import (
     exact_quartiles,
@@ -161,75 +160,70 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
 
     Returns ``(feature_x, feature_y, bin_x, bin_y, n)`` for non-empty cells,
     ``feature_x`` listed before ``feature_y``. A row counts for a pair when
-    both values are usable. Column bounds (two numbers per column) are
-    fetched first; every row then emits one cell per pair, which the
-    map-side partial aggregate folds into at most pairs x bins^2 keys per
-    task before the shuffle.
+    both values are usable. Rows that fall into the same bins of all columns
+    are counted first, inside each task, and only these counts are spread over
+    the pairs. The column bounds are a subquery of the same plan, which reuses
+    the shuffle below ``df``.
     """
-    # two passes (bounds, then cells): write the input once so whatever
-    # produced it runs once, and both passes only scan the written rows
-    df = materialise(df.select(*cols), "pair_density_input")
-    usable = {c: usable_number(df, c) for c in cols}
-    row = df.agg(*[F.min(usable[c]).alias(f"mn{i}") for i, c in enumerate(cols)],
-                 *[F.max(usable[c]).alias(f"mx{i}") for i, c in enumerate(cols)]).first()
-    binned = {}
-    for i, c in enumerate(cols):
-        mn, mx = row[f"mn{i}"], row[f"mx{i}"]
-        if mn is None:
-            binned[c] = F.lit(None).cast("int")
-            continue
-        lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (mn, mx)
-        binned[c] = bin_index(usable[c], F.lit(float(lo)), F.lit(float(hi)), bins)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    # one integer per (pair, cell): a narrow key keeps the per-row hash aggregate cheap
-    cells = F.array(*[F.lit(k * bins * bins) + binned[a] * bins + binned[b] for k, (a, b) in enumerate(pairs)])
-    counts = df.select(F.explode(cells).alias("cell")).where(F.col("cell").isNotNull()) \
-               .groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    pair = (F.col("cell") / (bins * bins)).cast("int")
-    xs = F.array(*[F.lit(a) for a, _ in pairs])
-    ys = F.array(*[F.lit(b) for _, b in pairs])
-    return counts.select(
-        F.element_at(xs, pair + 1).alias("feature_x"),
-        F.element_at(ys, pair + 1).alias("feature_y"),
-        (F.col("cell") % (bins * bins) / bins).cast("int").alias("bin_x"),
-        (F.col("cell") % bins).cast("int").alias("bin_y"),
-        "n",
-    )
+    usable = [usable_number(df, c) for c in cols]
+    # One array, so that the plan holds a single subquery.
+    bounds = df.agg(F.array(*[F.struct(F.min(v).alias("mn"), F.max(v).alias("mx")) for v in usable])).scalar()
+
+    def bin_of(v: Column, b: Column) -> Column:
+        half = F.when(b["mn"] == b["mx"], 0.5).otherwise(0.0)
+        return bin_index(v, b["mn"] - half, b["mx"] + half, bins)
+
+    rows = df.select(F.array(*usable).alias("values"), bounds.alias("bounds"))
+    alike = rows.select(F.zip_with("values", "bounds", bin_of).alias("bins")).groupBy("bins").agg(F.count(F.lit(1)).alias("n"))
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"), F.get("bins", F.lit(i)).alias("bin_x"), F.get("bins", F.lit(j)).alias("bin_y"))
+        for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j
+    ])
+    return alike.select(F.inline(cells), "n").where("bin_x is not null and bin_y is not null") \
+                .groupBy("feature_x", "feature_y", "bin_x", "bin_y").agg(F.sum("n").alias("n"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair, over rows where both values are usable.
 
     Returns ``(feature_x, feature_y, n, r)``; ``r`` is null when ``n < 2`` or a
-    column is constant on those rows (never a division error). Each row
-    emits one ``(x, y)`` item per unordered pair; a grouped aggregate of the
-    co-moments (``regr_sxx``, ``regr_syy``, ``regr_sxy``, merged stably
-    across partitions) folds them map-side into one row per pair.
+    column is constant on those rows (never a division error). Rows are grouped
+    by which of their values are usable, which gives few groups; each holds the
+    means and covariances of all columns, computed in one pass. A pair then
+    combines the groups in which both columns are usable.
     """
     usable = {c: usable_number(df, c) for c in cols}
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]] + [(c, c) for c in cols]
-    # pairs are numbered; the aggregate groups by that small integer, names are attached after
-    items = [F.struct(F.lit(k).alias("pair"), usable[a].alias("x"), usable[b].alias("y"))
-             for k, (a, b) in enumerate(pairs)]
-    long = df.select(F.inline(F.array(*items)))
-    mom = long.groupBy("pair").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    ).select(
-        F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1).alias("fx"),
-        F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1).alias("fy"),
-        "n", "sxx", "syy", "sxy",
+    values = df.select(*[usable[c].alias(f"v{i}") for i, c in enumerate(cols)])
+    pattern = F.concat(*[F.when(F.col(f"v{i}").isNull(), "0").otherwise("1") for i in range(len(cols))])
+    at = range(len(cols))
+    groups = values.groupBy(pattern.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(f"v{i}").alias(f"m{i}") for i in at],
+        *[F.var_pop(f"v{i}").alias(f"c{i}_{i}") for i in at],
+        *[F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}") for i in at for j in at if i < j],
     )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(ok & (F.col("fx") == F.col("fy")), F.lit(1.0)).when(
-        ok, F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
-    one = mom.select("fx", "fy", F.col("n").cast("bigint").alias("n"), r.alias("r"))
-    both = F.array(F.struct(F.col("fx").alias("feature_x"), F.col("fy").alias("feature_y")),
-                   F.struct(F.col("fy").alias("feature_x"), F.col("fx").alias("feature_y")))
-    mirrored = one.select(F.explode(F.array_distinct(both)).alias("p"), "n", "r")
-    return mirrored.select("p.feature_x", "p.feature_y", "n", "r")
+    items = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"m{i}").alias("mx"), F.col(f"m{j}").alias("my"),
+                 F.col(f"c{i}_{i}").alias("cxx"), F.col(f"c{j}_{j}").alias("cyy"), F.col(f"c{i}_{j}").alias("cxy"))
+        for i in at for j in at if i <= j
+    ])
+    # One row per pair and pattern; a group's covariance counts around the pair's overall means.
+    parts = groups.select("n", F.inline(items)).withColumn("n", F.when(F.col("cxy").isNotNull(), F.col("n")).otherwise(0))
+    pair = Window.partitionBy("i", "j")
+    for m in ("mx", "my"):
+        parts = parts.withColumn(f"{m}_off", F.col(m) - F.sum(F.col(m) * F.col("n")).over(pair) / F.nullif(F.sum("n").over(pair), F.lit(0)))
+
+    def total(c: str, a: str, b: str) -> Column:
+        return F.sum(F.col("n") * (F.col(c) + F.col(f"{a}_off") * F.col(f"{b}_off"))).alias(c)
+
+    mom = parts.groupBy("i", "j").agg(F.sum("n").alias("n"), total("cxx", "mx", "mx"), total("cyy", "my", "my"), total("cxy", "mx", "my"))
+    ok = (F.col("n") >= 2) & (F.col("cxx") > 0) & (F.col("cyy") > 0)
+    r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        ok, F.least(F.greatest(F.col("cxy") / F.sqrt("cxx") / F.sqrt("cyy"), F.lit(-1.0)), F.lit(1.0)))
+    both = F.array_distinct(F.array(F.struct(F.col("i").alias("x"), F.col("j").alias("y")), F.struct(F.col("j").alias("x"), F.col("i").alias("y"))))
+    names = F.array(*map(F.lit, cols))
+    return mom.select(F.inline(both), F.col("n").cast("bigint").alias("n"), r.alias("r")).select(
+        F.get(names, F.col("x")).alias("feature_x"), F.get(names, F.col("y")).alias("feature_y"), "n", "r")
 
 
 def drop_correlated(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:

@@ -121,7 +121,13 @@ def centers_table(spark: SparkSession, model, names: Sequence[str]) -> DataFrame
 
 
 def silhouette(df: DataFrame, features: str, cluster: str = "cluster") -> float:
-    """Mean silhouette with squared Euclidean distance (a row alone in its cluster scores 0)."""
+    """Mean silhouette with squared Euclidean distance.
+
+    A row alone in its cluster scores 0, and so do all rows when there is no
+    second cluster to compare with.
+    """
+    if df.select(cluster).distinct().limit(2).count() < 2:
+        return 0.0
     return ClusteringEvaluator(featuresCol=features, predictionCol=cluster, metricName="silhouette",
                                distanceMeasure="squaredEuclidean").evaluate(df)
 
