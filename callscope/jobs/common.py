@@ -43,18 +43,20 @@ def labelled_calls(spark: SparkSession, data_dir: str, cols: Sequence[str], only
     return df
 
 
-def balanced_cache(df: DataFrame, rows: int | None = None, rows_per_partition: int = 1_000_000) -> DataFrame:
+def balanced_cache(df: DataFrame, rows: int | None = None, rows_per_partition: int = 1_000_000, key: str | None = None) -> DataFrame:
     """Cache rows for iterative fitting, spread evenly over one partition per core or per million rows.
 
     Adaptive execution sizes small shuffles into few, uneven partitions;
     every iteration of a fit then waits on its largest task. Pass ``rows``
-    when the count is known (it is then not recomputed).
+    when the count is known (it is then not recomputed). With a unique ``key``
+    the same rows always lie in the same places, so that fits repeat exactly.
     """
     spark = df.sparkSession
     if rows is None:
         rows = df.count()
     target = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
-    spread = df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = df.repartition(target, key).sortWithinPartitions(key) if key else df.repartition(target)
+    spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
     spread.count()
     return spread
 
@@ -96,7 +98,7 @@ def model_data(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), pe
     train = prep.transform(train_raw).select(*keep)
     test = prep.transform(split.where(~F.col("is_train"))).select(*keep)
     if persist:
-        train = balanced_cache(train, n_train)
+        train = balanced_cache(train, n_train, key="contact_id")
         test = materialise(test, "prepared_test_rows")
         split.unpersist()
     return ModelData(prep, train, test, slot_names(prep, CATEGORICAL, NUMERIC))

@@ -7,7 +7,8 @@ with complete numeric predictors, split 70/30 by a hash of ``contact_id``
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,13 @@ from callscope.operators.profile import unpivot_values
 from callscope.operators.sampling import oversample_minority
 from callscope.plans import models, selection
 from callscope.plans.features import complete_rows, fit_scaler, preparation_stages
-from callscope.session import run_path, table_path
+from callscope.plans.saved_models import load_model, model_note, save_model
+from callscope.session import materialise, run_path, table_path
 from callscope.sources.call_table import file_system
 from callscope.sources.tables import pending_calls
 
-# File that a saved scorer gets last.
-COMPLETE = "_complete"
+# Settings of the boosted trees to choose from; among equals the first wins.
+TUNING_GRID = [{"maxDepth": d, "maxBins": b, "maxIter": i} for d in (2, 4, 6) for b in (20, 60) for i in (10, 20)]
 
 
 def _scored_test(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,23 +130,24 @@ def train_with_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.join(recall, "variant", "left")
 
 
-def tune_boosted_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tuned(train: DataFrame, grid: list[dict]) -> tuple[selection.GridResult, Model]:
+    """Cross-validate the settings on ``train`` and refit the best one on all of it."""
+    result = selection.grid_search_cv(models.classifier("gradient_boosted_trees"), train, grid, "fold", 5, parallelism=4, seed=SEED)
+    return result, models.fit_classifier("gradient_boosted_trees", train, **selection.best_model(result))
+
+
+def tune_boosted_trees_cv(spark: SparkSession, data_dir: str, grid: list[dict] = TUNING_GRID) -> DataFrame:
     """Five-fold grid search for boosted trees, refit of the best setting, and its test AUC.
 
     Folds come from the key hash, so they repeat. The grid (depth 2/4/6 x
     bins 20/60 x rounds 10/20) is cross-validated with exact AUC of the
     positive-class probability, settings fitted in parallel; the best
     setting (ties: smaller depth, bins, rounds) is refitted on all training
-    rows, saved, and scored on the test rows.
+    rows and scored on the test rows. ``deploy_tuned_model`` saves it.
     """
     md = model_data(spark, data_dir)
-    grid = [{"maxDepth": d, "maxBins": b, "maxIter": i} for d in (2, 4, 6) for b in (20, 60) for i in (10, 20)]
-    result = selection.grid_search_cv(models.classifier("gradient_boosted_trees"), md.train, grid, "fold", 5,
-                                      parallelism=4, seed=SEED)
-    refit = models.fit_classifier("gradient_boosted_trees", md.train, **selection.best_model(result))
+    result, refit = _tuned(md.train, grid)
     md.release()
-    # Saved with its preparation, so that it can score calls as stored.
-    PipelineModel([*md.prep.stages, refit]).write().save(run_path(spark, "tuned_boosted_trees"))
     test_auc = curves.area_under_roc(models.score_table(refit, md.test), "score", "label").first()["auc"]
     rows = [(g["maxDepth"], g["maxBins"], g["maxIter"], result.mean_auc[k], k == result.best,
              float(test_auc) if k == result.best and test_auc is not None else None)
@@ -153,6 +156,27 @@ def tune_boosted_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "max_depth int, max_bins int, max_iter int, mean_auc double, is_best boolean, test_auc double")
 
 
+def deploy_tuned_model(spark: SparkSession, data_dir: str, path: str | None = None, grid: list[dict] = TUNING_GRID) -> DataFrame:
+    """Save the tuned boosted trees in ``path``, reload them, and score the held-out and all pending calls.
+
+    Saved together with the trees: the feature preparation, and the training
+    rows' median of every number, which stands in for a missing one. So every
+    pending call gets a score. The scored table is written, then read back:
+    ``source`` (test or pending), ``call_id``, ``label``, ``score``, ``prediction``.
+    """
+    md = model_data(spark, data_dir, extra=PREDICTORS)
+    _, trees = _tuned(md.train, grid)
+    typical = Imputer(inputCols=NUMERIC, outputCols=NUMERIC, strategy="median").fit(md.train)
+    md.release()
+    path = save_model(spark, PipelineModel([typical, *md.prep.stages, trees]), path or run_path(spark, "tuned_boosted_trees"))
+    model = load_model(spark, path)
+    test = md.test.select(F.lit("test").alias("source"), F.col("contact_id").alias("call_id"), "label", *PREDICTORS)
+    pending = pending_calls(spark, data_dir).select(
+        F.lit("pending").alias("source"), F.col("pending_id").alias("call_id"), F.lit(None).cast("double").alias("label"), *PREDICTORS)
+    scored = models.score_table(model, test.unionByName(pending), keep=["source", "call_id"])
+    return materialise(scored.select("source", "call_id", "label", "score", F.col("prediction").cast("int").alias("prediction")), "deployed_scores")
+
+
 def _scaled_clusters(spark: SparkSession, data_dir: str):
     md = model_data(spark, data_dir)
     scaler = fit_scaler(md.train, "features", "scaled")
@@ -170,8 +194,6 @@ def cluster_calls_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     that assignment (on the same scaled vectors) and the cluster sizes are
     computed from it and written beside it as the clustering report.
     """
-    from callscope.session import materialise
-
     _, _, test = _scaled_clusters(spark, data_dir)
     assigned = materialise(
         test.select("contact_id", F.col("cluster").cast("int").alias("cluster"), "label", "scaled"),
@@ -215,7 +237,7 @@ def _pending_model_root(spark: SparkSession, data_dir: str) -> str:
     return table_path(spark, "pending_scorer", data_dir)
 
 
-def fit_and_save_scorer(spark: SparkSession, data_dir: str) -> str:
+def fit_and_save_scorer(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Fit preparation and boosted trees on all labelled valid calls, save them together; returns the path.
 
     The preparation is fitted first, the prepared rows are cached evenly
@@ -230,21 +252,16 @@ def fit_and_save_scorer(spark: SparkSession, data_dir: str) -> str:
     booster = models.fit_classifier("gradient_boosted_trees", prepared)
     prepared.unpersist()
     fitted = PipelineModel(stages=[*prep.stages, booster])
-    path = f"{_pending_model_root(spark, data_dir)}/model-{_stamp()}"
-    fitted.write().save(path)
-    # Written last: a model without it was cut short, and its text says what the model was fitted on.
-    fs, marker, _ = file_system(spark, f"{path}/{COMPLETE}")
-    stream = fs.create(marker)
-    stream.write(bytearray(_input_state(spark, data_dir).encode()))
-    stream.close()
-    return path
+    # The note says what the model was fitted on.
+    path = path or f"{_pending_model_root(spark, data_dir)}/model-{_stamp()}"
+    return save_model(spark, fitted, path, input_state(spark, data_dir))
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> str:
-    """Bytes and newest change of the stored calls: other calls, another state."""
-    fs, calls, _ = file_system(spark, f"{data_dir.rstrip('/')}/campaign_calls.parquet")
-    status = fs.getFileStatus(calls)
-    return f"{fs.getContentSummary(calls).getLength()} {status.getModificationTime()}"
+def input_state(spark: SparkSession, data_dir: str, table: str = "campaign_calls") -> str:
+    """Bytes and newest change of a stored table: other rows, another state."""
+    fs, place, _ = file_system(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    status = fs.getFileStatus(place)
+    return f"{fs.getContentSummary(place).getLength()} {status.getModificationTime()}"
 
 
 def _stamp() -> str:
@@ -257,25 +274,17 @@ def _stamp() -> str:
 def latest_scorer(spark: SparkSession, data_dir: str) -> str | None:
     """The newest complete scorer fitted on the calls as they are now, or None."""
     root = _pending_model_root(spark, data_dir)
-    fs, p, jvm = file_system(spark, root)
+    fs, p, _ = file_system(spark, root)
     if not fs.exists(p):
         return None
-    state = _input_state(spark, data_dir)
-    for path in sorted((st.getPath().toString() for st in fs.listStatus(p)), reverse=True):
-        marker = jvm.org.apache.hadoop.fs.Path(path, COMPLETE)
-        if fs.exists(marker):
-            stream = fs.open(marker)
-            said = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            stream.close()
-            if said == state:
-                return path
-    return None
-
-
-def score_pending_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the scorer, reload it, score every pending call, and write the scored table."""
-    path = fit_and_save_scorer(spark, data_dir)
-    model = PipelineModel.load(path)
+    state = input_state(spark, data_dir)
+    found = sorted((st.getPath().toString() for st in fs.listStatus(p)), reverse=True)
+    return next((path for path in found if model_note(spark, path) == state), None)
+
+
+def score_pending_calls(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit and save the scorer (in ``path`` if given), reload it, score every pending call, and write the scored table."""
+    model = load_model(spark, fit_and_save_scorer(spark, data_dir, path))
     scored = models.score_with(model, pending_calls(spark, data_dir), ["pending_id"])
     out = run_path(spark, "scored_pending_calls")
     scored.write.mode("errorifexists").parquet(out)
@@ -285,7 +294,7 @@ def score_pending_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_subscriptions_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign of pending calls: rows, scored rows, expected and predicted subscriptions."""
     path = latest_scorer(spark, data_dir) or fit_and_save_scorer(spark, data_dir)
-    scored = models.score_with(PipelineModel.load(path), pending_calls(spark, data_dir), ["pending_id", "campaign_id"])
+    scored = models.score_with(load_model(spark, path), pending_calls(spark, data_dir), ["pending_id", "campaign_id"])
     return scored.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("n_pending"),
         F.count("score").alias("n_scored"),
