@@ -174,8 +174,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
     ``lang_spans`` lists ``lang``, ``first_word`` and ``n_words`` of each
     span. ``lang_pred`` is the language of the most words and ``score`` their
     share. A text that is null or has no letter is ``und`` with score 0 and
-    no spans. Columns of the result's names are replaced; nothing but the
-    text is looked at, so repeated texts get equal results.
+    no spans, and so is every text if the model learned no language. Columns of
+    the result's names are replaced; nothing but the text is looked at, so
+    repeated texts get equal results.
     """
     own = ["lang_pred", "score", "lang_spans"]
     rest = [c for c in docs.columns if c.lower() not in own]
@@ -216,6 +217,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
                 ], names=[*rest, *own])
 
     if not model.languages:
-        raise ValueError("no labelled text to learn languages from")
+        nothing = [F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.expr("cast(array() as array<struct<lang:string,first_word:int,n_words:int>>)").alias("lang_spans")]
+        return docs.select(*[F.col(f"`{c}`") for c in rest], *nothing)
     needed = rest if text in rest else [*rest, text]
     return docs.select(*[F.col(f"`{c}`") for c in needed]).mapInArrow(judge, schema)
