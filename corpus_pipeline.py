@@ -18,8 +18,14 @@ from callscope.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; text without letters or a main language goes."""
-    judged = language.identify(docs, language.fit_languages(docs))
+    """Keep documents in a language that the labelled ones teach; text without letters or a main language goes.
+
+    Without any labelled document nothing can be judged, and all stay.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs
+    judged = language.identify(docs, model)
     return judged.where("lang_pred != 'und' and score >= 0.4").select(*docs.columns)
 
 
@@ -39,14 +45,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+    """Drop documents that hold a benchmark item; a few letters that any text may hold are no sign of one."""
+    items = read_table(spark, data_dir, "benchmark", ["item_id", "text"]).where(F.octet_length(F.trim("text")) >= decontamination.SHORT)
+    found = decontamination.find_items(docs, items)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into sequences of 1024 tokens."""
-    return packing.pack_pieces(packing.tokenized_pieces(docs, vocabulary_file(), most=1024, end_id=2), 1024)
+    """Tokenize what is left and pack it into sequences of 1024 tokens, stored in order with their token ids."""
+    return packing.packed_sequences(docs, vocabulary_file(), 1024, end_id=2)
 
 
 STAGES = [
@@ -59,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents; returns the packed pieces."""
+    """Apply all stages to the stored documents; returns the packed pieces with their token ids."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, data_dir), name.replace(" ", "_"))
