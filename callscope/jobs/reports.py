@@ -8,6 +8,8 @@ from callscope.functions.columns import INDICATORS
 from callscope.jobs.common import current_calls, labelled_calls
 from callscope.operators import audits
 from callscope.operators.profile import response_rates
+from callscope.session import run_path
+from callscope.sources import reach
 from callscope.sources.tables import campaign_calls, campaigns, export_lines
 
 
@@ -108,3 +110,10 @@ def repeat_contact_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_note_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign, how many current calls have a note on a callback, a complaint or a competitor's offer."""
     return audits.note_mentions(current_calls(spark, data_dir, ["campaign_id", "agent_note"]))
+
+
+def client_reach_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different clients were called in every period of whole months, from daily summaries."""
+    path = run_path(spark, "client_reach")
+    reach.add_reach(campaign_calls(spark, data_dir, ["client_id", "call_ts"]), path)
+    return reach.clients_by_period(spark, path)
