@@ -216,7 +216,8 @@ def link_groups(rows: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, most_together: int = 4096
+    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, most_together: int = 4096,
+    most_shingles: int = 4_000_000,
 ) -> DataFrame:
     """``n_shingles`` and ``component_id`` for every row of ``docs``; key (a whole number) and these two come back.
 
@@ -226,8 +227,8 @@ def near_duplicates(
     alone, as do texts without similar ones. Rows with a null key get a null
     component and link nothing. Repeated rows get equal results.
 
-    A group of more than ``most_together`` documents is compared in blocks of
-    that size: first within blocks, then between the blocks' components, and
+    A group of more than ``most_together`` documents or ``most_shingles``
+    shingles is compared in blocks of about that size: first within blocks, then between the blocks' components, and
     last each document outside the group's main component against all.
     """
     stored = materialise(fingerprints(docs, key, text, n), "fingerprints")
@@ -238,8 +239,11 @@ def near_duplicates(
     heads = banded.groupBy("band").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = components(banded.join(heads, "band").select(F.col("first").alias("a"), F.col("head").alias("b")))
 
-    groups = candidates.groupBy("component").agg(F.count("*").alias("n"))
-    members = candidates.join(groups, "component").withColumn("n_blocks", F.ceil(F.col("n") / most_together).cast("int"))
+    # Blocks are limited by documents and by the size of their sets, so that long texts fit in memory as well.
+    sized = candidates.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
+    groups = sized.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / most_together, F.sum("n_shingles") / most_shingles)).cast("int").alias("n_blocks"))
+    members = candidates.join(groups, "component")
     members = materialise(members.select(F.col("node").alias("doc"), F.col("component").alias("group"), "n_blocks"), "groups")
     bodies = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
 
