@@ -159,10 +159,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_group: int = 100_000, roun
 def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``pack_pieces`` with each piece's ``ids``, in the order in which a training job reads them.
 
-    Only lengths take part in the packing; the ids follow once, to where their
-    sequence is. Keys must be unique and not null.
+    Only lengths take part in the packing. The texts are then tokenized once
+    more and their ids go straight to where their sequence is, which costs less
+    than to store all ids in between. Keys must be unique and not null.
     """
-    pieces = materialise(tokenized_pieces(docs, vocabulary, capacity, end_id, key, text, keep_ids=True), "tokens")
-    packed = pack_pieces(pieces.drop("ids"), capacity)
-    whole = packed.join(pieces.select(key, "piece", "ids").hint("merge"), [key, "piece"])
+    packed = pack_pieces(tokenized_pieces(docs, vocabulary, capacity, end_id, key, text), capacity)
+    ids = tokenized_pieces(docs, vocabulary, capacity, end_id, key, text, keep_ids=True).select(key, "piece", "ids")
+    whole = packed.join(ids.hint("merge"), [key, "piece"])
     return whole.repartitionByRange("sequence_id").sortWithinPartitions("sequence_id", "offset")
