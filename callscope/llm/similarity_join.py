@@ -82,6 +82,47 @@ def fingerprints(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
     return rows.mapInArrow(digest, "doc long, n_shingles long, d1 long, d2 long, bands array<long>")
 
 
+def rare_shingle_groups(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of documents that share one of their rare shingles; all others are left out.
+
+    All shingles stand in one order, rare ones first. Two sets that share
+    ``percent`` percent of their union also share a shingle among the first
+    ``100 - percent`` percent (and one) of each, so no link is lost, while
+    pages that only have a template in common come apart. Counts are kept
+    for 2**20 classes of shingles, whatever the size of the corpus; shingles
+    of one class count as equally rare, which costs time but no links.
+    """
+    slots = 1 << 20
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            for part in parts(batch, "body"):
+                np.add.at(total, (mix(shingle_sets(part["body"], n)[0]) % np.uint64(slots)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    counts = texts.select("body").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(slots, np.uint8)
+    frequency[counts["slot"].to_numpy()] = np.log2(counts["n"].to_numpy()).astype(np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "body"):
+                sets, bounds = shingle_sets(part["body"], n)
+                size = np.diff(bounds)
+                doc = np.repeat(np.arange(len(size)), size)
+                spread = mix(sets)
+                order = np.lexsort((spread, shared.value[(spread % np.uint64(slots)).astype(np.int64)], doc))
+                first = np.arange(len(sets)) - bounds[:-1][doc] <= (size - -(-percent * size // 100))[doc]
+                yield pa.RecordBatch.from_arrays([part["doc"].take(pa.array(doc[first])), pa.array(sets[order][first].view(np.int64))], ["doc", "shingle"])
+
+    held = materialise(texts.select("doc", "body").mapInArrow(rare, "doc long, shingle long"), "rare_shingles")
+    heads = held.groupBy("shingle").agg(F.min("doc").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return components(held.join(heads, "shingle").select(F.col("doc").alias("a"), F.col("head").alias("b")))
+
+
 class SignatureTree:
     """Documents of one group under a binary tree of OR-combined bitmaps and size ranges."""
 
@@ -227,9 +268,11 @@ def near_duplicates(
     alone, as do texts without similar ones. Rows with a null key get a null
     component and link nothing. Repeated rows get equal results.
 
-    A group of more than ``most_together`` documents or ``most_shingles``
-    shingles is compared in blocks of about that size: first within blocks, then between the blocks' components, and
-    last each document outside the group's main component against all.
+    Candidates that hang together form a group. A group of more than
+    ``most_together`` documents or ``most_shingles`` shingles is first divided
+    by rare shingles. What is still larger is compared in blocks of about that
+    size: first within blocks, then between the blocks' components, and last
+    each document outside the group's main component against all.
     """
     stored = materialise(fingerprints(docs, key, text, n), "fingerprints")
     classes = materialise(stored.where("n_shingles > 0 and doc is not null").groupBy("n_shingles", "d1", "d2").agg(
@@ -239,13 +282,20 @@ def near_duplicates(
     heads = banded.groupBy("band").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = components(banded.join(heads, "band").select(F.col("first").alias("a"), F.col("head").alias("b")))
 
-    # Blocks are limited by documents and by the size of their sets, so that long texts fit in memory as well.
-    sized = candidates.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
-    groups = sized.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / most_together, F.sum("n_shingles") / most_shingles)).cast("int").alias("n_blocks"))
-    members = candidates.join(groups, "component")
-    members = materialise(members.select(F.col("node").alias("doc"), F.col("component").alias("group"), "n_blocks"), "groups")
+    def sized(groups: DataFrame) -> DataFrame:
+        """Members of each group and its number of blocks, limited by documents and by the size of their sets."""
+        known = groups.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
+        blocks = known.groupBy("component").agg(
+            F.ceil(F.greatest(F.count("*") / most_together, F.sum("n_shingles") / most_shingles)).cast("int").alias("n_blocks"))
+        rows = groups.join(blocks, "component").select(F.col("node").alias("doc"), F.col("component").alias("group"), "n_blocks")
+        return materialise(rows, "groups")
+
     bodies = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
+    members = sized(candidates)
+    wide = members.where("n_blocks > 1")
+    if not wide.isEmpty():
+        finer = sized(rare_shingle_groups(bodies.join(wide.select("doc").hint("merge"), "doc"), n, percent))
+        members = members.where("n_blocks = 1").unionByName(finer)
 
     def linked(rows: DataFrame, texts: DataFrame) -> DataFrame:
         return link_groups(texts.join(rows, "doc"), n, percent)
