@@ -290,25 +290,25 @@ def near_duplicates(
         rows = groups.join(blocks, "component").select(F.col("node").alias("doc"), F.col("component").alias("group"), "n_blocks")
         return materialise(rows, "groups")
 
-    bodies = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
+    # Texts are shuffled once; all later steps read only those of candidates. One kind of join at every size:
+    # candidates grow with the documents, so they are never broadcast.
+    held = materialise(docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body")).join(
+        candidates.select(F.col("node").alias("doc")).hint("merge"), "doc"), "candidate_texts")
     members = sized(candidates)
     wide = members.where("n_blocks > 1")
     if not wide.isEmpty():
-        finer = sized(rare_shingle_groups(bodies.join(wide.select("doc").hint("merge"), "doc"), n, percent))
+        finer = sized(rare_shingle_groups(held.join(wide.select("doc").hint("merge"), "doc"), n, percent))
         members = members.where("n_blocks = 1").unionByName(finer)
 
-    def linked(rows: DataFrame, texts: DataFrame) -> DataFrame:
-        return link_groups(texts.join(rows, "doc"), n, percent)
+    def linked(rows: DataFrame) -> DataFrame:
+        return link_groups(held.join(rows.hint("merge"), "doc"), n, percent)
 
     part = F.pmod(F.xxhash64("doc"), F.col("n_blocks"))
-    # One kind of join at every size: these candidates grow with the documents, so they are never broadcast.
     links = materialise(linked(members.select(
         "doc", F.xxhash64("group", part).alias("block"), F.col("doc").alias("label"), F.lit(True).alias("asks")
-    ).hint("merge"), bodies), "links")
+    )), "links")
     large = members.where("n_blocks > 1")
     if not large.isEmpty():
-        held = materialise(bodies.join(large.select("doc"), "doc"), "large_groups")
-
         def labelled() -> DataFrame:
             known = components(links).withColumnRenamed("node", "doc")
             return materialise(large.join(known, "doc", "left").withColumn("label", F.coalesce("component", "doc")), "labels")
@@ -318,7 +318,7 @@ def near_duplicates(
         sizes = anchors.groupBy("group").agg(F.ceil(F.count("*") / most_together).alias("k"))
         links = links.unionByName(materialise(linked(anchors.join(sizes, "group").select(
             "doc", F.xxhash64("group", F.pmod(F.xxhash64("doc", F.lit(1)), "k")).alias("block"), "label", F.lit(True).alias("asks")
-        ), held), "links"))
+        )), "links"))
         now = labelled()
         main = now.groupBy("group", "label").agg(F.count("*").alias("n")).groupBy("group").agg(
             F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside")
@@ -329,7 +329,7 @@ def near_duplicates(
         asked = placed.select("*", part.alias("j"), F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("i"))
         pairs = asking.unionByName(asked).groupBy("doc", "label", "group", "i", "j").agg(F.max("asks").alias("asks"))
         blocks = pairs.select("doc", F.xxhash64("group", "i", "j").alias("block"), "label", "asks")
-        links = links.unionByName(materialise(linked(blocks, held), "links"))
+        links = links.unionByName(materialise(linked(blocks), "links"))
     found = components(links).withColumnRenamed("node", "first")
     of_set = classes.join(found, "first", "left").select("n_shingles", "d1", "d2", F.coalesce("component", "first").alias("component_id"))
     same = [stored[c] == of_set[c] for c in ("n_shingles", "d1", "d2")]
