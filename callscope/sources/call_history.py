@@ -13,10 +13,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators.versions import latest_rows
+from callscope.operators.versions import latest_rows, with_validity
 from callscope.sources.call_table import file_system, table_folders
 
 
@@ -44,9 +44,7 @@ def add_versions(spark: SparkSession, loaded: DataFrame, path: str, key: str = "
 def version_history(spark: SparkSession, path: str, key: str = "contact_id", order: str = "loaded_at") -> DataFrame:
     """Every version with ``valid_to``, when the next one replaced it, and ``is_current`` for the last one."""
     # Loads that ran at the same time may both have stored a version.
-    versions = stored_versions(spark, path).dropDuplicates([key, order])
-    following = F.lead(order).over(Window.partitionBy(key).orderBy(order))
-    return versions.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+    return with_validity(stored_versions(spark, path), key, order).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def calls_at(spark: SparkSession, path: str, moment: dt.datetime, key: str = "contact_id", order: str = "loaded_at") -> DataFrame:
