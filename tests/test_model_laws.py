@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 
 from callscope.functions.columns import CATEGORICAL, NUMERIC, PREDICTORS
 from callscope.jobs import features, models as jobs
-from callscope.jobs.common import labelled_calls
+from callscope.jobs.common import balanced_cache, labelled_calls
 from callscope.operators import curves
 from callscope.plans import models, selection
 from callscope.plans.features import complete_rows, fit_scaler
@@ -62,3 +62,7 @@ def test_one_cluster_has_silhouette_zero(spark):
     assert models.silhouette(rows, "x") == 0.0
     two = spark.createDataFrame([(Vectors.dense([x, 0.0]), int(x > 5)) for x in (0.0, 2.0, 10.0, 12.0)], ["x", "cluster"])
     assert models.silhouette(two, "x") == pytest.approx(0.959216, abs=1e-6)
+
+
+def test_cached_training_rows_stay_small_per_task(spark):
+    assert balanced_cache(spark.range(3_000_000)).rdd.getNumPartitions() >= 15
