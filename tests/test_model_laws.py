@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from callscope.functions.columns import CATEGORICAL, NUMERIC, PREDICTORS
 from callscope.jobs import features, models as jobs
 from callscope.jobs.common import balanced_cache, labelled_calls
+from callscope.jobs.explain import same_to_trees
 from callscope.operators import curves
 from callscope.plans import models, selection
 from callscope.plans.features import complete_rows, fit_scaler
@@ -66,3 +67,11 @@ def test_one_cluster_has_silhouette_zero(spark):
 
 def test_cached_training_rows_stay_small_per_task(spark):
     assert balanced_cache(spark.range(3_000_000)).rdd.getNumPartitions() >= 15
+
+
+def test_points_between_the_same_thresholds_are_tried_once():
+    class Trees:
+        toDebugString = "If (feature 1 <= 30.5)\n If (feature 0 in {0.0})"
+
+    points = [("age", 1, None, 20.0), ("age", 2, None, 30.5), ("age", 3, None, 31.0), ("job", 1, "a", None), ("job", 2, "b", None), ("job", 3, "c", None)]
+    assert same_to_trees(points, Trees(), ["job=b", "age"]) == [0, 0, 2, 3, 4, 3]
