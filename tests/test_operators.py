@@ -283,3 +283,18 @@ def test_approx_quartiles_rank_error(spark):
         ranks_of_q = [i + 1 for i, v in enumerate(ordered) if v == q]
         assert ranks_of_q and min(abs(r - p * n) for r in ranks_of_q) <= 0.001 * n
     assert row.n == n and row.q1 <= row.median <= row.q3
+
+
+def test_curves_read_the_running_totals_once(spark):
+    df = spark.createDataFrame([(0.9, 1.0), (0.4, 0.0), (0.2, 1.0)], "score double, label double")
+    for curve in (curves.roc_curve, curves.pr_curve):
+        plan = curve(df)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Union" not in plan
+
+
+def test_ranges_of_unusual_numbers(spark):
+    values = [-math.inf, -1.0, 0.0, 2.0, 5.0, math.inf, math.nan]
+    df = spark.createDataFrame([(v, 1) for v in values], "x double, n int")
+    for descending in (False, True):
+        rows = sorted(ranks.running_totals(df, [], "x", ["n"], descending, buckets=5).collect(), key=lambda r: r.n_before)
+        assert [str(r.x) for r in rows] == [str(v) for v in (reversed(values) if descending else values)]
