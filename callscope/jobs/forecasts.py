@@ -35,8 +35,10 @@ def fit_calibrated(calls: DataFrame) -> PipelineModel:
     trees = models.fit_classifier("gradient_boosted_trees", train)
     train.unpersist()
     scorer = PipelineModel([typical, *prep.stages, trees])
-    correction = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", predictionCol="calibrated")
-    return PipelineModel([*scorer.stages, correction.fit(scorer.transform(calls.where("fold = 4")).select("probability", "label"))])
+    correction = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", weightCol="n", predictionCol="calibrated")
+    # Many calls share a score, and the regression brings equal scores to one task: there they are one row with a weight.
+    scores = scorer.transform(calls.where("fold = 4")).groupBy("probability").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("n"))
+    return PipelineModel([*scorer.stages, correction.fit(scores)])
 
 
 def calibrate_call_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
