@@ -7,14 +7,19 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
+from callscope.functions.columns import PREDICTORS
 from callscope.jobs import features as feature_jobs
+from callscope.jobs import forecasts
 from callscope.jobs import models as jobs
-from callscope.jobs.common import model_data
+from callscope.jobs.common import labelled_calls, model_data
 from callscope.operators import curves
-from callscope.plans import models
+from callscope.operators.sampling import keyed_split
+from callscope.plans import models, selection
 
 FLOORS = {"logistic_regression": 0.75, "gradient_boosted_trees": 0.75, "random_forest": 0.70,
           "decision_tree": 0.65, "linear_svm": 0.65}
@@ -132,3 +137,26 @@ def test_every_training_block_holds_one_level(spark, small_dir):
 
     rows = feature_jobs.fit_feature_preparation(spark, small_dir).where("is_train").select("features").collect()
     assert rows and all(sum(r.features[: -len(NUMERIC)]) == len(CATEGORICAL) for r in rows)
+
+
+def test_settings_that_differ_in_rounds_share_a_fit(spark, monkeypatch):
+    rows = spark.range(300).select((F.col("id") % 3).cast("int").alias("fold"), F.rand(1).alias("x"), F.rand(2).alias("z"))
+    rows = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(
+        rows.withColumn("label", (F.col("x") + F.rand(3) > 1).cast("double"))).cache()
+    trees = models.classifier("gradient_boosted_trees", maxDepth=2)
+    alone = [selection.grid_search_cv(trees, rows, [{"maxIter": n}], folds=3).mean_auc[0] for n in (2, 4)]
+    fits = []
+    fit = type(trees).fit
+    monkeypatch.setattr(type(trees), "fit", lambda self, *given: fits.append(1) or fit(self, *given))
+    assert selection.grid_search_cv(trees, rows, [{"maxIter": 2}, {"maxIter": 4}], folds=3).mean_auc == pytest.approx(alone, abs=1e-12)
+    assert len(fits) == 3
+
+
+def test_calibration_learns_from_one_row_per_score(spark, small_dir, monkeypatch):
+    calls = keyed_split(labelled_calls(spark, small_dir, PREDICTORS), "contact_id").where("is_train")
+    repeated = []
+    fit = IsotonicRegression.fit
+    monkeypatch.setattr(IsotonicRegression, "fit", lambda self, rows: repeated.append(
+        rows.groupBy("probability").count().where("count > 1").count()) or fit(self, rows))
+    forecasts.fit_calibrated(calls)
+    assert repeated == [0]
