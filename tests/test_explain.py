@@ -35,6 +35,21 @@ def test_trait_combinations_equal_a_count_of_all_subsets(spark, small_dir):
     assert explain.trait_combinations(calls.limit(0), columns).count() == 0
 
 
+def test_only_subscriptions_are_mined(spark, monkeypatch):
+    mined = []
+
+    class Mining(explain.FPGrowth):
+        def fit(self, rows):
+            mined.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(explain, "FPGrowth", Mining)
+    calls = [(1.0, "a", "x"), (1.0, "a", None), *[(0.0, "a", "x")] * 5, *[(0.0, "b", "x")] * 3, (0.0, None, " ")]
+    got = explain.trait_combinations(spark.createDataFrame(calls, "label double, job string, loan string"), ["job", "loan"]).collect()
+    assert {r.traits: (r.n, r.n_yes) for r in got} == {"job=a": (7, 2), "loan=x": (9, 1), "job=a & loan=x": (6, 1)} and len(got) == 3
+    assert mined == [2]
+
+
 def test_explained_scores_follow_from_their_parts(spark, small_dir):
     found = defaultdict(list)
     for r in explain.explain_pending_scores(spark, small_dir).collect():
