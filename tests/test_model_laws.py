@@ -75,3 +75,13 @@ def test_points_between_the_same_thresholds_are_tried_once():
 
     points = [("age", 1, None, 20.0), ("age", 2, None, 30.5), ("age", 3, None, 31.0), ("job", 1, "a", None), ("job", 2, "b", None), ("job", 3, "c", None)]
     assert same_to_trees(points, Trees(), ["job=b", "age"]) == [0, 0, 2, 3, 4, 3]
+
+
+def test_curve_and_area_rank_the_scores_once(spark, monkeypatch):
+    ranked, totals = [], curves.running_totals
+    monkeypatch.setattr(curves, "running_totals", lambda *args, **more: ranked.append(1) or totals(*args, **more))
+    scored = spark.createDataFrame([(0.9, 1.0), (0.5, 0.0), (0.5, 1.0), (0.1, 0.0)], "score double, label double")
+    found = curves.roc_curve_with_area(scored).collect()
+    assert len(ranked) == 1 and {r.auc for r in found} == {0.875}
+    assert sorted((r.fpr, r.tpr) for r in found) == [(0.0, 0.0), (0.0, 0.5), (0.5, 1.0), (1.0, 1.0)]
+    assert curves.roc_curve_with_area(scored.where("label = 1")).count() == 0
