@@ -85,3 +85,19 @@ def test_curve_and_area_rank_the_scores_once(spark, monkeypatch):
     assert len(ranked) == 1 and {r.auc for r in found} == {0.875}
     assert sorted((r.fpr, r.tpr) for r in found) == [(0.0, 0.0), (0.0, 0.5), (0.5, 1.0), (1.0, 1.0)]
     assert curves.roc_curve_with_area(scored.where("label = 1")).count() == 0
+
+
+def test_silhouette_reads_stored_rows(spark, monkeypatch):
+    cached = []
+    rows = spark.createDataFrame([(0, 1.0), (1, 2.0)], "cluster int, scaled double")
+    monkeypatch.setattr(jobs, "_scaled_clusters", lambda *args: (None, None, rows))
+    monkeypatch.setattr(models, "silhouette", lambda df, *args: cached.append(df.storageLevel.useMemory) or 0.5)
+    assert [tuple(r) for r in jobs.silhouette_score(spark, "").collect()] == [(0.5, 2)] and cached == [False]
+
+
+def test_cluster_profile_reads_the_calls_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(0, 1.0, 2.0), (0, 0.0, 4.0), (1, 0.0, 5.0)], "cluster int, label double, v double")
+    rows = rows.select("cluster", "label", *[rows["v"].alias(c) for c in NUMERIC])
+    monkeypatch.setattr(jobs, "_scaled_clusters", lambda *args: (None, None, rows))
+    found = {(r.cluster, r.feature): (r.n, r.response_rate, r.mean) for r in jobs.cluster_profile(spark, "no such folder").collect()}
+    assert found == {(k, c): v for c in NUMERIC for k, v in ((0, (2, 0.5, 3.0)), (1, (1, 0.0, 5.0)))}
