@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -292,6 +293,15 @@ def test_curves_read_the_running_totals_once(spark):
         assert "Union" not in plan
 
 
+def test_scores_are_computed_once_and_unusable_ones_left_out(spark):
+    rows = spark.createDataFrame([(0.5, 1.0), (0.5, 0.0), (0.2, None), (float("nan"), 0.0), (0.7, 0.0), (0.7, None)], "x double, label double")
+    counts = curves.score_counts(rows.select("label", vector_to_array(array_to_vector(F.array("x")))[0].alias("score")), "score", "label")
+    assert sorted(map(tuple, counts.collect())) == [(0.5, 1, 1), (0.7, 0, 1)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("UDF(") == 2
+    missing = spark.createDataFrame([(None, 1.0), (None, 0.0), (0.1, 1.0)], "score double, label double")
+    assert [tuple(r) for r in curves.score_counts(missing, "score", "label").collect()] == [(0.1, 1, 0)]
+
+
 def test_ranges_of_unusual_numbers(spark):
     values = [-math.inf, -1.0, 0.0, 2.0, 5.0, math.inf, math.nan]
     df = spark.createDataFrame([(v, 1) for v in values], "x double, n int")
