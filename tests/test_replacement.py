@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from callscope.jobs import replacement
 from callscope.jobs.monitoring import backtest_by_quarter
 from callscope.operators.versions import valid_calls, with_validity
+from callscope.session import materialise
 
 
 def test_versions_valid_at_a_time_are_the_latest_loaded_before_it(spark):
@@ -22,6 +24,13 @@ def test_versions_valid_at_a_time_are_the_latest_loaded_before_it(spark):
         assert sorted(then.collect()) == sorted(valid_calls(loads.where(F.col("loaded_at") < moment)).collect())
 
 
+def test_rows_stored_by_day_have_files_of_their_own(spark):
+    rows = spark.createDataFrame([(1, date(2009, 1, 1)), (2, date(2009, 4, 1)), (3, None), (4, date(2009, 1, 1))], "id long, day date").coalesce(1)
+    stored = materialise(rows, "rows_by_day", by="day")
+    assert stored.schema == rows.schema and sorted(stored.collect()) == sorted(rows.collect())
+    assert stored.select(F.input_file_name()).distinct().count() == 3
+
+
 def test_only_a_better_model_comes_into_use(spark, small_dir, monkeypatch):
     place = tempfile.mkdtemp(prefix="scoring-models-")
     write, saved = replacement.save_model, []
